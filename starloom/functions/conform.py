@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 
 def strict_cast(col: Column, type_name: str, label: str) -> Column:
-    """Cast that keeps nulls null but fails the job on overflow or a non-finite value."""
-    converted = col.try_cast(type_name)
-    return F.when(col.isNull(), F.lit(None).cast(type_name)).when(
-        converted.isNull(),
-        F.raise_error(F.concat(F.lit(f"{label}: value does not fit {type_name}: "), col.cast("string"))),
-    ).otherwise(converted)
+    """Cast that keeps nulls null but fails the job on overflow or a non-finite value.
+
+    Written as one coalesce (the converted value, else an error when the
+    input was present), which compiles to compact generated code.
+    """
+    message = F.lit(f"{label}: a value does not fit {type_name} or is not finite")
+    return F.coalesce(col.try_cast(type_name), F.when(col.isNotNull(), F.raise_error(message)))
 
 
 def to_smallint(col: Column, label: str) -> Column:
@@ -30,6 +31,4 @@ def to_decimal(col: Column, precision: int, scale: int, label: str) -> Column:
 
 def one_character(col: Column, label: str) -> Column:
     """A one-character code; anything longer or empty stops the job."""
-    return F.when(col.isNull() | (F.length(col) == 1), col).otherwise(
-        F.raise_error(F.concat(F.lit(f"{label}: not one character: "), col))
-    )
+    return F.when(col.isNull() | (F.length(col) == 1), col).otherwise(F.raise_error(F.lit(f"{label}: not one character")))

@@ -8,15 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A landed file sits in a folder whose name ends with its period, e.g. landing/trips_2025-01/x.parquet.
-PERIOD_PATTERN = r"(\d{4})-(\d{2})/[^/]*$"
+
+
+def period_text(source_file: Column) -> Column:
+    """The YYYY-MM that ends the name of the folder holding the file (plain string slicing, no regex)."""
+    folder = F.substring_index(F.substring_index(source_file, "/", -2), "/", 1)
+    return F.substring(folder, -7, 7)
 
 
 def period_year(source_file: Column) -> Column:
-    return F.regexp_extract(source_file, PERIOD_PATTERN, 1).cast("int")
+    return F.substring(period_text(source_file), 1, 4).try_cast("int")
 
 
 def period_month(source_file: Column) -> Column:
-    return F.regexp_extract(source_file, PERIOD_PATTERN, 2).cast("int")
+    return F.substring(period_text(source_file), 6, 2).try_cast("int")
 
 
 def period_marker(year: int, month: int) -> str:

@@ -34,7 +34,7 @@ from starloom.operators.facts import (
 )
 from starloom.operators.history import scd2_new_versions
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import DATETIME_DIM_SCHEMA, LOCATION_VERSION_SCHEMA, ZONE_ATTRIBUTES
+from starloom.schema import DATETIME_DIM_SCHEMA, LOCATION_VERSION_SCHEMA
 from starloom.sources.trips import with_period
 from starloom.sources.zones import default_publication, scan_zone_lookup
 
@@ -90,34 +90,31 @@ def load_month(
     period_lines = lines.filter(F.col("source_file").contains(period_marker(year, month)))
     prepared = prepare_trips(period_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lookup = lookup_for(spark, snapshots, year, month, published_on)
-        stage = location_stage(prepared, lookup)
         _check_history_time(wh, t)
-
-        pre = load_violations(prepared, spark.createDataFrame([], "location_id int, location_sk bigint"))
-        for k in ("null_vendor", "null_location_id", "bad_payment_type", "values_not_fitting"):
-            if pre[k]:
-                raise LoadRejected(f"{year}-{month:02d}: {pre[k]} lines with {k}")
-
-        members = trip_timestamps(prepared)
+        # Null natural keys are never staged as members (they would survive
+        # the anti joins on every run); the checks below reject such a period.
+        members = trip_timestamps(prepared).filter(F.col("full_datetime").isNotNull())
         new_dt = with_calendar(new_members(members, wh.table("datetime_dim"), "full_datetime"))
         wh.append("datetime_dim", new_dt.select(*[f.name for f in DATETIME_DIM_SCHEMA.fields]), sort_by="full_datetime")
         _maybe_stop(stop_after, "datetimes")
 
+        lookup = lookup_for(spark, snapshots, year, month, published_on)
+        stage = location_stage(prepared, lookup).filter(F.col("location_id").isNotNull())
         opened = scd2_new_versions(stage, wh.location_dim(), t)
         wh.append("location_versions", opened.select(*[f.name for f in LOCATION_VERSION_SCHEMA.fields]))
         _maybe_stop(stop_after, "locations")
 
-        new_vendors = new_members(vendor_dimension(prepared), wh.table("vendor_dim"), "vendor_id")
-        wh.append("vendor_dim", new_vendors)
+        vendors = vendor_dimension(prepared).filter(F.col("vendor_id").isNotNull())
+        wh.append("vendor_dim", new_members(vendors, wh.table("vendor_dim"), "vendor_id"))
         _maybe_stop(stop_after, "vendors")
 
         current = current_location_keys(wh.location_dim())
-        post = load_violations(prepared, current)
+        bad = {k: v for k, v in load_violations(prepared, current).items() if v}
         missing = missing_datetime_members(prepared, wh.table("datetime_dim"))
-        unresolved = post["null_pickup_location"] + post["null_dropoff_location"] + missing
-        if unresolved:
-            raise LoadRejected(f"{year}-{month:02d}: {unresolved} unresolved dimension keys")
+        if missing:
+            bad["missing_datetime_members"] = missing
+        if bad:
+            raise LoadRejected(f"{year}-{month:02d} cannot be loaded: {bad}")
 
         offsets = file_offsets(period_lines.select("source_file", "source_row"))
         facts = shape_facts(fact_lines(prepared), year, month, offsets, current)
@@ -181,7 +178,6 @@ __all__ = [
     "LoadInterrupted",
     "LoadRejected",
     "STEPS",
-    "ZONE_ATTRIBUTES",
     "incremental_load",
     "load_month",
     "new_warehouse",

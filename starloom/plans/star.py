@@ -11,12 +11,13 @@ instead of one read-modify-append per period.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import TRIP_ID_PERIOD_BASE, datetime_id, location_sk, trip_id
-from starloom.functions.periods import load_time_col
+from starloom.functions.periods import load_time_col, period_marker
 from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.operators.dimensions import (
     datetime_dimension,
@@ -57,17 +58,27 @@ class Star:
         )
 
 
-def pending_lines(lines: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pending_period_rows(lines: DataFrame, ledger: DataFrame) -> list[tuple[int, int]]:
+    """Periods with landed lines and no ledger row, oldest first.
+
+    A period is a calendar month, so this list is bounded by the calendar
+    (twelve entries a year) and is safe to hold on the driver.
+    """
+    periods = with_period(lines.select("source_file")).select("year", "month").distinct()
+    pending = periods.join(F.broadcast(ledger.select("year", "month").distinct()), ["year", "month"], "left_anti")
+    return [(r["year"], r["month"]) for r in pending.orderBy("year", "month").collect()]
+
+
+def pending_lines(spark: SparkSession, lines: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed lines of periods absent from the ledger, with (year, month); and those periods.
 
-    A period is a calendar month, so the period table is bounded by the
-    calendar (twelve rows a year) and is safe to broadcast.
+    The period test is a substring test on source_file, which reaches the
+    Parquet scan as a pushed-down filter.
     """
-    dated = with_period(lines)
-    periods = dated.select("year", "month").distinct().join(
-        F.broadcast(ledger.select("year", "month").distinct()), ["year", "month"], "left_anti"
-    )
-    return dated.join(F.broadcast(periods), ["year", "month"], "left_semi"), periods
+    rows = pending_period_rows(lines, ledger)
+    keep = reduce(lambda a, b: a | b, [F.col("source_file").contains(period_marker(y, m)) for y, m in rows], F.lit(False))
+    periods = spark.createDataFrame(rows, "year int, month int")
+    return with_period(lines.filter(keep)), periods
 
 
 def guarded(prepared: DataFrame) -> DataFrame:
@@ -120,18 +131,21 @@ def fact_trip_id(year: Column, month: Column) -> Column:
 
 def derive_star(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, ledger: DataFrame) -> Star:
     """The star an incremental load of every pending period would produce, as lazy DataFrames."""
-    dated, periods = pending_lines(lines, ledger)
+    dated, periods = pending_lines(spark, lines, ledger)
     prepared = guarded(prepare_trips(dated))
 
     # The stage has one row per period and observed zone; materialising it
     # once lets facts and the location dimension share it without a rescan.
     staged = checkpointed(history_from_stages(location_stages(prepared, periods, snapshots), "valid_from"))
     location_dim = versions_from_stages(staged, "valid_from")
-    keys = staged.select("year", "month", "location_id", location_sk(F.col("location_id"), F.col("version")).alias("sk"))
+    keys = bounded_broadcast(
+        staged.select("year", "month", "location_id", location_sk(F.col("location_id"), F.col("version")).alias("sk"))
+    )
     pu = keys.select("year", "month", F.col("location_id").alias("pulocationid"), F.col("sk").alias("pickup_location_sk"))
     do = keys.select("year", "month", F.col("location_id").alias("dolocationid"), F.col("sk").alias("dropoff_location_sk"))
 
-    offsets = period_file_offsets(dated.select("year", "month", "source_file", "source_row"))
+    # One row per landed file: materialised once, then shipped to every task.
+    offsets = bounded_broadcast(checkpointed(period_file_offsets(dated.select("year", "month", "source_file", "source_row"))))
     cols = conform_columns()
     facts = (
         fact_lines(prepared)
