@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conform import one_character, to_decimal, to_smallint
 from starloom.functions.keys import TRIP_ID_PERIOD_BASE, datetime_id, trip_id
-from starloom.operators.cleaning import valid_ratecode
 from starloom.operators.history import current_versions
 from starloom.schema import DROPOFF, FACT_COLUMNS, FACT_MEASURE_COLUMNS, FACT_MONEY_COLUMNS, PICKUP
 from starloom.session import bounded_broadcast
@@ -137,32 +136,21 @@ def shape_facts(
     return shaped.select(*FACT_COLUMNS)
 
 
-# Source columns of fact values and the declared types they must fit.
-FIT_TARGETS = (
-    [("payment_type", "smallint"), ("vendorid", "smallint"), ("ratecodeid", "smallint"), ("passenger_count", "smallint")]
-    + [(c, "decimal(6,2)") for c in FACT_MEASURE_COLUMNS]
-    + [(c, "decimal(8,2)") for c in FACT_MONEY_COLUMNS]
-)
-
-
 def load_violations(prepared: DataFrame, current: DataFrame) -> dict[str, int]:
     """Counts of the conditions that must stop a period's load before any fact write.
 
     One aggregate over the period's prepared lines (all rate codes): missing
-    vendor or location ids, payment types outside 0-6, location ids without a
-    current version, and fact-line values that do not fit their declared types.
+    vendor or location ids, payment types outside 0-6 and location ids
+    without a current version. Values that do not fit their declared types
+    stop the fact write itself (see ``conform_columns``).
     """
     keyed = with_location_keys(prepared, current)
-    fits = F.col("store_and_fwd_flag").isNull() | (F.length("store_and_fwd_flag") == 1)
-    for src, target in FIT_TARGETS:
-        fits = fits & (F.col(src).isNull() | F.col(src).try_cast(target).isNotNull())
     row = keyed.agg(
         F.count_if(F.col("vendorid").isNull()).alias("null_vendor"),
         F.count_if(F.col("pulocationid").isNull() | F.col("dolocationid").isNull()).alias("null_location_id"),
         F.count_if(F.col("payment_type").isNotNull() & ~F.col("payment_type").between(0, 6)).alias("bad_payment_type"),
         F.count_if(F.col("pickup_location_sk").isNull()).alias("null_pickup_location"),
         F.count_if(F.col("dropoff_location_sk").isNull()).alias("null_dropoff_location"),
-        F.count_if(valid_ratecode() & ~fits).alias("values_not_fitting"),
     ).first()
     return row.asDict()
 
