@@ -4,9 +4,10 @@ Each report takes a ``Star`` (stored warehouse or derived plan). Facts are
 first reduced by the keys a report needs, with map-side partial
 aggregation, and only then joined to the dimensions: the fact side never
 crosses the network at full width, and a hot pickup zone is just one more
-partial sum per task. Location versions and the small code dimensions are
-broadcast after a size check; the calendar dimension, which grows with the
-data, is joined by key after the reduction.
+partial sum per task. Location versions are broadcast after a size check.
+Reports on calendar attributes reduce facts to the pickup hour (calendar
+keys count microseconds, so the hour is exact integer arithmetic on the
+key) and join an hour-level view of the calendar dimension.
 """
 
 from __future__ import annotations
@@ -28,8 +29,29 @@ def _share(num: str, den: str) -> Column:
     return (F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def pickup_members(star: Star, *attrs: str) -> DataFrame:
-    return star.datetime_dim.select(F.col("datetime_id").alias("pickup_datetime_id"), *attrs)
+# Microseconds per hour: calendar keys are microseconds since 1970-01-01.
+HOUR_US = 3_600_000_000
+
+# Calendar attributes that are the same for every member within one hour.
+HOURLY_ATTRIBUTES = ["hour", "day", "month", "year", "weekday", "weekday_name", "is_weekend", "time_of_day"]
+
+
+def hour_bucket(key: str) -> Column:
+    """Hour of a calendar key: floor(key / one hour), exact in integer arithmetic."""
+    return F.expr(f"({key} - pmod({key}, {HOUR_US})) div {HOUR_US}")
+
+
+def pickup_hours(star: Star, *attrs: str) -> DataFrame:
+    """Calendar members reduced to one row per hour, with hour-level attributes.
+
+    Every attribute used here is constant within an hour, so facts can be
+    reduced to (hour, ...) before the join: the shuffle is bounded by the
+    calendar hours the data covers, not by the trips.
+    """
+    assert set(attrs) <= set(HOURLY_ATTRIBUTES)
+    return star.datetime_dim.groupBy(hour_bucket("datetime_id").alias("pickup_hour")).agg(
+        *[F.min(a).alias(a) for a in attrs]
+    )
 
 
 def versions(star: Star, role: str, *attrs: str) -> DataFrame:
@@ -41,12 +63,12 @@ def versions(star: Star, role: str, *attrs: str) -> DataFrame:
 
 
 def trips_by_borough_time_of_day(star: Star) -> DataFrame:
-    part = star.facts.groupBy("pickup_datetime_id", "pickup_location_sk").agg(
+    part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour"), "pickup_location_sk").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_tipped").alias("tipped"),
         F.sum("total_amount").alias("rev"),
     )
-    j = part.join(pickup_members(star, "time_of_day"), "pickup_datetime_id").join(
+    j = part.join(pickup_hours(star, "time_of_day"), "pickup_hour").join(
         versions(star, "pickup", "borough"), "pickup_location_sk"
     )
     return (
@@ -64,10 +86,10 @@ def trips_by_borough_time_of_day(star: Star) -> DataFrame:
 
 
 def hourly_demand_by_zone(star: Star) -> DataFrame:
-    part = star.facts.groupBy("pickup_datetime_id", "pickup_location_sk").agg(
+    part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour"), "pickup_location_sk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
     )
-    j = part.join(pickup_members(star, "weekday", "hour"), "pickup_datetime_id").join(
+    j = part.join(pickup_hours(star, "weekday", "hour"), "pickup_hour").join(
         versions(star, "pickup", "location_id"), "pickup_location_sk"
     )
     return j.groupBy("pickup_location_id", "weekday", "hour").agg(
@@ -76,13 +98,13 @@ def hourly_demand_by_zone(star: Star) -> DataFrame:
 
 
 def weekday_weekend_profile(star: Star) -> DataFrame:
-    part = star.facts.groupBy("pickup_datetime_id").agg(
+    part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("trip_duration_minutes").alias("dur"),
         F.sum("trip_distance").alias("dist"),
         F.sum("total_amount").alias("tot"),
     )
-    j = part.join(pickup_members(star, "is_weekend", "time_of_day"), "pickup_datetime_id")
+    j = part.join(pickup_hours(star, "is_weekend", "time_of_day"), "pickup_hour")
     g = j.groupBy("is_weekend", "time_of_day").agg(
         F.sum("n").alias("trips"), F.sum("dur").alias("dur"), F.sum("dist").alias("dist"), F.sum("tot").alias("tot")
     )
@@ -127,12 +149,12 @@ def revenue_by_vendor_month(star: Star) -> DataFrame:
 
 
 def speed_by_hour(star: Star) -> DataFrame:
-    part = star.facts.groupBy("pickup_datetime_id").agg(
+    part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("avg_speed_mph").alias("spd"),
         F.count_if(F.col("avg_speed_mph") == F.lit(120).cast("decimal(6,2)")).alias("capped"),
     )
-    j = part.join(pickup_members(star, "hour"), "pickup_datetime_id")
+    j = part.join(pickup_hours(star, "hour"), "pickup_hour")
     g = j.groupBy("hour").agg(F.sum("n").alias("trips"), F.sum("spd").alias("spd"), F.sum("capped").alias("capped"))
     return g.select(
         "hour",
@@ -210,8 +232,10 @@ def daily_revenue_moving_average(star: Star) -> DataFrame:
     The window runs over daily totals (one row per date), ordered by day
     number with a range frame, so missing days count as zero.
     """
-    part = star.facts.groupBy("pickup_datetime_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"))
-    j = part.join(pickup_members(star, "year", "month", "day"), "pickup_datetime_id")
+    part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
+    )
+    j = part.join(pickup_hours(star, "year", "month", "day"), "pickup_hour")
     daily = j.groupBy(F.make_date("year", "month", "day").alias("pickup_date")).agg(
         F.sum("n").cast("long").alias("trips"), _sum_money("rev").alias("revenue")
     )
