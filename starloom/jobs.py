@@ -423,3 +423,14 @@ def zone_demand_forecast(spark, root) -> DataFrame:
 
 def zone_flow_rank(spark, root) -> DataFrame:
     return graph.zone_flow_rank(prepared_trips(spark, root))
+
+
+def period_load_summary(spark, root) -> DataFrame:
+    """What each period loaded by an incremental load of the landed tables added to the star."""
+    from starloom.plans.audit import period_load_summary as summary
+    from starloom.plans.star import guarded, pending_lines
+
+    lines = trip_lines(spark, root)
+    ledger = ledger_rows(spark, root)
+    dated, _ = pending_lines(spark, lines, ledger)
+    return summary(guarded(cleaning.prepare_trips(dated)), derive_star(spark, lines, zone_snapshots(spark, root), ledger))

@@ -245,3 +245,6 @@ FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
 # Trip columns stored as doubles (NaN is a missing value for these).
 DOUBLE_TRIP_COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+
+# Type of money totals in reports.
+MONEY_SUM_TYPE = "decimal(18,2)"
