@@ -124,11 +124,48 @@ def _nulls(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.count_if(F.col(col).isNull()).alias("v"))
 
 
-def _orphans(facts: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Fact rows whose non-null key has no parent; facts are reduced to distinct keys first."""
-    keys = facts.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-    missing = keys.join(parent.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+# Fact foreign keys: (constraint name, fact column, parent table attribute, parent key).
+FOREIGN_KEYS = [
+    ("fk_pickup_datetime_id", "pickup_datetime_id", "datetime_dim", "datetime_id"),
+    ("fk_dropoff_datetime_id", "dropoff_datetime_id", "datetime_dim", "datetime_id"),
+    ("fk_pickup_location_sk", "pickup_location_sk", "location_dim", "location_sk"),
+    ("fk_dropoff_location_sk", "dropoff_location_sk", "location_dim", "location_sk"),
+    ("fk_payment_type_id", "payment_type_id", "payment_dim", "payment_type_id"),
+    ("fk_vendor_id", "vendor_id", "vendor_dim", "vendor_id"),
+    ("fk_ratecode_id", "ratecode_id", "ratecode_dim", "ratecode_id"),
+]
+
+
+def foreign_key_violations(star) -> DataFrame:
+    """Fact rows whose non-null key has no parent, for every foreign key in one pass over the facts.
+
+    Facts become (constraint, key) pairs reduced map-side to distinct keys
+    with counts; one anti join against the union of all parent keys then
+    finds the orphans. Facts are read once, and only distinct keys cross
+    the network.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(col).cast("long").alias("key")) for name, col, _, _ in FOREIGN_KEYS])
+    )
+    keys = (
+        star.facts.select(pairs.alias("p"))
+        .select("p.*")
+        .filter(F.col("key").isNotNull())
+        .groupBy("constraint_name", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    parents = reduce(
+        DataFrame.unionByName,
+        [
+            getattr(star, table).select(F.lit(name).alias("constraint_name"), F.col(pk).cast("long").alias("key"))
+            for name, _, table, pk in FOREIGN_KEYS
+        ],
+    ).distinct()
+    orphans = keys.join(parents, ["constraint_name", "key"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("v"))
+    names = star.facts.sparkSession.createDataFrame([(n,) for n, _, _, _ in FOREIGN_KEYS], "constraint_name string")
+    return names.join(orphans, "constraint_name", "left").select(
+        F.lit("trips_fact").alias("table_name"), "constraint_name", F.coalesce("v", F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def check_constraints(star) -> DataFrame:
@@ -153,15 +190,8 @@ def check_constraints(star) -> DataFrame:
         _row("location_dim", "not_null_location_id", _nulls(star.location_dim, "location_id")),
         _row("location_dim", "not_null_valid_from", _nulls(star.location_dim, "valid_from")),
         _row("etl_metadata", "not_null_loaded_at", _nulls(star.ledger, "loaded_at")),
-        _row("trips_fact", "fk_pickup_datetime_id", _orphans(f, "pickup_datetime_id", star.datetime_dim, "datetime_id")),
-        _row("trips_fact", "fk_dropoff_datetime_id", _orphans(f, "dropoff_datetime_id", star.datetime_dim, "datetime_id")),
-        _row("trips_fact", "fk_pickup_location_sk", _orphans(f, "pickup_location_sk", star.location_dim, "location_sk")),
-        _row("trips_fact", "fk_dropoff_location_sk", _orphans(f, "dropoff_location_sk", star.location_dim, "location_sk")),
-        _row("trips_fact", "fk_payment_type_id", _orphans(f, "payment_type_id", star.payment_dim, "payment_type_id")),
-        _row("trips_fact", "fk_vendor_id", _orphans(f, "vendor_id", star.vendor_dim, "vendor_id")),
-        _row("trips_fact", "fk_ratecode_id", _orphans(f, "ratecode_id", star.ratecode_dim, "ratecode_id")),
     ]
-    return reduce(DataFrame.unionByName, rows)
+    return reduce(DataFrame.unionByName, rows).unionByName(foreign_key_violations(star))
 
 
 __all__ = [
