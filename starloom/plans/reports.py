@@ -48,10 +48,12 @@ def pickup_hours(star: Star, *attrs: str) -> DataFrame:
     reduced to (hour, ...) before the join: the shuffle is bounded by the
     calendar hours the data covers, not by the trips.
     """
-    assert set(attrs) <= set(HOURLY_ATTRIBUTES)
-    return star.datetime_dim.groupBy(hour_bucket("datetime_id").alias("pickup_hour")).agg(
-        *[F.min(a).alias(a) for a in attrs]
-    )
+    unknown = set(attrs) - set(HOURLY_ATTRIBUTES)
+    if unknown:
+        raise ValueError(f"not constant within an hour: {sorted(unknown)}")
+    # The attributes are constant per hour, so distinct rows are one per hour
+    # (a hash aggregate, combined map-side).
+    return star.datetime_dim.select(hour_bucket("datetime_id").alias("pickup_hour"), *attrs).distinct()
 
 
 def versions(star: Star, role: str, *attrs: str) -> DataFrame:
