@@ -17,6 +17,7 @@ from starloom.schema import (
     VENDOR_NAMES,
     ZONE_ATTRIBUTES,
 )
+from starloom.session import bounded_broadcast
 from starloom.sources.zones import unknown_filled
 
 DATETIME_COLUMNS = [f.name for f in DATETIME_DIM_SCHEMA.fields]
@@ -67,10 +68,10 @@ def observed_locations(prepared: DataFrame, *extra: str) -> DataFrame:
 def location_stage(prepared: DataFrame, lookup: DataFrame) -> DataFrame:
     """Observed locations with their attributes from one zone lookup; missing ones 'Unknown'.
 
-    The lookup has one row per zone, so it is broadcast to the observed ids.
+    The lookup has one row per zone; it is broadcast after a size check.
     """
     ids = observed_locations(prepared)
-    return unknown_filled(ids.join(F.broadcast(lookup), "location_id", "left")).select(
+    return unknown_filled(ids.join(bounded_broadcast(lookup), "location_id", "left")).select(
         "location_id", *ZONE_ATTRIBUTES
     )
 

@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 SELECT load_year, load_month, count(*) AS trips,
   count(*) FILTER (WHERE ratecode_id IN (2, 3) OR airport_fee > 0) AS airport_trips,
   count(*) FILTER (WHERE ratecode_id IN (2, 3) OR airport_fee > 0) / count(*) AS airport_share,

@@ -38,16 +38,16 @@ def approx_fare_quantiles(prepared: DataFrame, accuracy: int = QUANTILE_ACCURACY
 def approx_top_routes(prepared: DataFrame, top: int = 20) -> DataFrame:
     """The most frequent pickup-to-drop-off zone pairs among fact lines.
 
-    Pair counts are combined map-side (the pair space is bounded by the
-    square of the zone count), so the counts are exact and the only
-    single-task step is ranking the per-pair totals.
+    Pair counts are combined map-side, so the counts are exact; the top
+    pairs are taken with a distributed top-k (each task keeps its best
+    ``top`` pairs, then those are merged), and only the final ``top`` rows
+    are ranked.
     """
     pairs = fact_lines(prepared).groupBy("pulocationid", "dolocationid").agg(F.count(F.lit(1)).alias("est_trips"))
+    best = pairs.orderBy(F.col("est_trips").desc(), "pulocationid", "dolocationid").limit(top)
     w = Window.orderBy(F.col("est_trips").desc(), "pulocationid", "dolocationid")
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= top)
-        .select(F.col("rank").cast("int"), "pulocationid", "dolocationid", F.col("est_trips").cast("long"))
+    return best.select(
+        F.row_number().over(w).cast("int").alias("rank"), "pulocationid", "dolocationid", F.col("est_trips").cast("long")
     )
 
 

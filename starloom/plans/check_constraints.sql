@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 , ledger AS (
   SELECT year, month, loaded_at FROM period_ledger
   UNION ALL SELECT year, month, make_timestamp(year, month, 1, 2, 0, 0) + INTERVAL 1 MONTH FROM periods

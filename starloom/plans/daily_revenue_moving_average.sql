@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 , daily AS (
   SELECT pickup_date, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue FROM fx GROUP BY pickup_date
 )

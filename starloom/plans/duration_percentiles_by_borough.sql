@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 , r AS (
   SELECT pickup_borough, trip_duration_minutes AS d,
     row_number() OVER (PARTITION BY pickup_borough ORDER BY trip_duration_minutes) AS rn,

@@ -1,2 +1,2 @@
--- with: prepared, star
+-- with: prepared, zones, star
 SELECT * FROM facts

@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 , f AS (SELECT load_year AS year, load_month AS month, count(*) AS fact_rows, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue FROM facts GROUP BY ALL),
 ts AS (
   SELECT p // 100 AS year, p % 100 AS month, count(*) AS new_datetimes FROM (

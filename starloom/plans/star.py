@@ -102,6 +102,7 @@ def location_stages(prepared: DataFrame, periods: DataFrame, snapshots: DataFram
     pubs = publication_for_periods(periods, snapshots)
     zones = bounded_broadcast(clean_zone_lines(snapshots))
     staged = (
+        # One row per pending period (bounded by the calendar).
         observed.join(F.broadcast(pubs), ["year", "month"], "left")
         .join(zones, ["published_on", "location_id"], "left")
         .transform(unknown_filled)

@@ -1,4 +1,4 @@
--- with: prepared, star
+-- with: prepared, zones, star
 SELECT pickup_borough, load_year, load_month, count(*) AS trips,
   CAST(COALESCE(sum(congestion_surcharge), 0) AS DECIMAL(18,2)) AS congestion_total,
   CAST(COALESCE(sum(cbd_congestion_fee), 0) AS DECIMAL(18,2)) AS cbd_total,
