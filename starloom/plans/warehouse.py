@@ -76,14 +76,6 @@ class Warehouse:
         if new.limit(1).count():
             self.append(table, new)
 
-    def reset(self) -> None:
-        """Empty every table, then re-seed the static dimensions."""
-        for name, schema in TABLE_SCHEMAS.items():
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-        empty = self.spark.createDataFrame([], FACT_SCHEMA)
-        empty.write.mode("overwrite").partitionBy("load_year", "load_month").parquet(self.path(FACT_TABLE))
-        self.setup()
-
     # ---- reads --------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         if name == FACT_TABLE:
