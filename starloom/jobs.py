@@ -432,5 +432,5 @@ def period_load_summary(spark, root) -> DataFrame:
 
     lines = trip_lines(spark, root)
     ledger = ledger_rows(spark, root)
-    dated, _ = pending_lines(spark, lines, ledger)
+    dated, _, _ = pending_lines(spark, lines, ledger)
     return summary(guarded(cleaning.prepare_trips(dated)), derive_star(spark, lines, zone_snapshots(spark, root), ledger))

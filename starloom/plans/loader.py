@@ -11,6 +11,7 @@ ledger row is simply run again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -91,26 +92,39 @@ def load_month(
     prepared = prepare_trips(period_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_history_time(wh, t)
-        # Null natural keys are never staged as members (they would survive
-        # the anti joins on every run); the checks below reject such a period.
-        members = trip_timestamps(prepared).filter(F.col("full_datetime").isNotNull())
-        new_dt = with_calendar(new_members(members, wh.table("datetime_dim"), "full_datetime"))
-        wh.append("datetime_dim", new_dt.select(*[f.name for f in DATETIME_DIM_SCHEMA.fields]), sort_by="full_datetime")
-        _maybe_stop(stop_after, "datetimes")
-
         lookup = lookup_for(spark, snapshots, year, month, published_on)
-        stage = location_stage(prepared, lookup).filter(F.col("location_id").isNotNull())
-        opened = scd2_new_versions(stage, wh.location_dim(), t)
-        wh.append("location_versions", opened.select(*[f.name for f in LOCATION_VERSION_SCHEMA.fields]))
-        _maybe_stop(stop_after, "locations")
 
-        vendors = vendor_dimension(prepared).filter(F.col("vendor_id").isNotNull())
-        wh.append("vendor_dim", new_members(vendors, wh.table("vendor_dim"), "vendor_id"))
-        _maybe_stop(stop_after, "vendors")
+        # Null natural keys are never staged as members (they would survive
+        # the anti joins on every run); the checks below reject such a period.
+        def add_datetimes():
+            members = trip_timestamps(prepared).filter(F.col("full_datetime").isNotNull())
+            new_dt = with_calendar(new_members(members, wh.table("datetime_dim"), "full_datetime"))
+            wh.append("datetime_dim", new_dt.select(*[f.name for f in DATETIME_DIM_SCHEMA.fields]), sort_by="full_datetime")
+
+        def add_locations():
+            stage = location_stage(prepared, lookup).filter(F.col("location_id").isNotNull())
+            opened = scd2_new_versions(stage, wh.location_dim(), t)
+            wh.append("location_versions", opened.select(*[f.name for f in LOCATION_VERSION_SCHEMA.fields]))
+
+        def add_vendors():
+            vendors = vendor_dimension(prepared).filter(F.col("vendor_id").isNotNull())
+            wh.append("vendor_dim", new_members(vendors, wh.table("vendor_dim"), "vendor_id"))
+
+        steps = [("datetimes", add_datetimes), ("locations", add_locations), ("vendors", add_vendors)]
+        if stop_after is None:
+            # The three dimensions are independent: their appends run as concurrent Spark jobs.
+            run_concurrently(*[fn for _, fn in steps])
+        else:
+            for name, fn in steps:
+                fn()
+                _maybe_stop(stop_after, name)
 
         current = current_location_keys(wh.location_dim())
-        bad = {k: v for k, v in load_violations(prepared, current).items() if v}
-        missing = missing_datetime_members(prepared, wh.table("datetime_dim"))
+        violations, missing = run_concurrently(
+            lambda: load_violations(prepared, current),
+            lambda: missing_datetime_members(prepared, wh.table("datetime_dim")),
+        )
+        bad = {k: v for k, v in violations.items() if v}
         if missing:
             bad["missing_datetime_members"] = missing
         if bad:
@@ -127,6 +141,13 @@ def load_month(
         prepared.unpersist()
 
 
+def run_concurrently(*fns):
+    """Run independent driver-side steps (each submitting its own Spark jobs) in parallel; return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(fns)) as pool:
+        futures = [pool.submit(fn) for fn in fns]
+        return [f.result() for f in futures]
+
+
 def _maybe_stop(stop_after: str | None, step: str) -> None:
     if stop_after == step:
         raise LoadInterrupted(f"stopped after {step}")

@@ -58,27 +58,39 @@ class Star:
         )
 
 
-def pending_period_rows(lines: DataFrame, ledger: DataFrame) -> list[tuple[int, int]]:
-    """Periods with landed lines and no ledger row, oldest first.
+def landed_files(lines: DataFrame) -> DataFrame:
+    """One row per landed file: its period and size (largest line number + 1).
+
+    Reads only the two lineage columns; the result is bounded by the number
+    of files and is materialised once, since both the pending periods and
+    the per-file line offsets come from it.
+    """
+    sizes = lines.groupBy("source_file").agg((F.max("source_row") + 1).alias("size"))
+    return checkpointed(with_period(sizes))
+
+
+def pending_period_rows(files: DataFrame, ledger: DataFrame) -> list[tuple[int, int]]:
+    """Periods with landed files and no ledger row, oldest first.
 
     A period is a calendar month, so this list is bounded by the calendar
     (twelve entries a year) and is safe to hold on the driver.
     """
-    periods = with_period(lines.select("source_file")).select("year", "month").distinct()
+    periods = files.select("year", "month").distinct()
     pending = periods.join(F.broadcast(ledger.select("year", "month").distinct()), ["year", "month"], "left_anti")
     return [(r["year"], r["month"]) for r in pending.orderBy("year", "month").collect()]
 
 
-def pending_lines(spark: SparkSession, lines: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed lines of periods absent from the ledger, with (year, month); and those periods.
+def pending_lines(spark: SparkSession, lines: DataFrame, ledger: DataFrame, files: DataFrame | None = None):
+    """Landed lines of periods absent from the ledger, with (year, month); those periods; and the landed files.
 
     The period test is a substring test on source_file, which reaches the
     Parquet scan as a pushed-down filter.
     """
-    rows = pending_period_rows(lines, ledger)
+    files = files if files is not None else landed_files(lines)
+    rows = pending_period_rows(files, ledger)
     keep = reduce(lambda a, b: a | b, [F.col("source_file").contains(period_marker(y, m)) for y, m in rows], F.lit(False))
     periods = spark.createDataFrame(rows, "year int, month int")
-    return with_period(lines.filter(keep)), periods
+    return with_period(lines.filter(keep)), periods, files
 
 
 def guarded(prepared: DataFrame) -> DataFrame:
@@ -116,11 +128,10 @@ def location_stages(prepared: DataFrame, periods: DataFrame, snapshots: DataFram
     )
 
 
-def period_file_offsets(dated_lines: DataFrame) -> DataFrame:
+def period_file_offsets(files: DataFrame) -> DataFrame:
     """Per landed file, the lines landed in earlier files (by name) of the same period."""
-    sizes = dated_lines.groupBy("year", "month", "source_file").agg((F.max("source_row") + 1).alias("_size"))
     w = Window.partitionBy("year", "month").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("source_file", F.coalesce(F.sum("_size").over(w), F.lit(0)).cast("long").alias("file_offset"))
+    return files.select("source_file", F.coalesce(F.sum("size").over(w), F.lit(0)).cast("long").alias("file_offset"))
 
 
 def fact_trip_id(year: Column, month: Column) -> Column:
@@ -132,7 +143,7 @@ def fact_trip_id(year: Column, month: Column) -> Column:
 
 def derive_star(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, ledger: DataFrame) -> Star:
     """The star an incremental load of every pending period would produce, as lazy DataFrames."""
-    dated, periods = pending_lines(spark, lines, ledger)
+    dated, periods, files = pending_lines(spark, lines, ledger)
     prepared = guarded(prepare_trips(dated))
 
     # The stage has one row per period and observed zone; materialising it
@@ -146,7 +157,7 @@ def derive_star(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, led
     do = keys.select("year", "month", F.col("location_id").alias("dolocationid"), F.col("sk").alias("dropoff_location_sk"))
 
     # One row per landed file: materialised once, then shipped to every task.
-    offsets = bounded_broadcast(checkpointed(period_file_offsets(dated.select("year", "month", "source_file", "source_row"))))
+    offsets = bounded_broadcast(period_file_offsets(files))
     cols = conform_columns()
     facts = (
         fact_lines(prepared)
