@@ -351,32 +351,72 @@ def check_constraints(spark, root) -> DataFrame:
 
 
 # ---- reports over the star ---------------------------------------------------
-def _report(fn):
-    def job(spark, root) -> DataFrame:
-        return fn(star(spark, root))
-
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-trips_by_borough_time_of_day = _report(reports.trips_by_borough_time_of_day)
-hourly_demand_by_zone = _report(reports.hourly_demand_by_zone)
-weekday_weekend_profile = _report(reports.weekday_weekend_profile)
-tip_rate_by_payment_type = _report(reports.tip_rate_by_payment_type)
-revenue_by_vendor_month = _report(reports.revenue_by_vendor_month)
-speed_by_hour = _report(reports.speed_by_hour)
-borough_flow_matrix = _report(reports.borough_flow_matrix)
-top_pickup_zones_by_month = _report(reports.top_pickup_zones_by_month)
-airport_trip_summary = _report(reports.airport_trip_summary)
-fare_per_mile_by_ratecode = _report(reports.fare_per_mile_by_ratecode)
-daily_revenue_moving_average = _report(reports.daily_revenue_moving_average)
-month_over_month_borough_growth = _report(reports.month_over_month_borough_growth)
-duration_percentiles_by_borough = _report(reports.duration_percentiles_by_borough)
-trips_by_zone_version = _report(reports.trips_by_zone_version)
-passenger_count_distribution = _report(reports.passenger_count_distribution)
-surcharge_revenue_by_borough = _report(reports.surcharge_revenue_by_borough)
-store_and_forward_share = _report(reports.store_and_forward_share)
+def trips_by_borough_time_of_day(spark, root) -> DataFrame:
+    return reports.trips_by_borough_time_of_day(star(spark, root))
+
+
+def hourly_demand_by_zone(spark, root) -> DataFrame:
+    return reports.hourly_demand_by_zone(star(spark, root))
+
+
+def weekday_weekend_profile(spark, root) -> DataFrame:
+    return reports.weekday_weekend_profile(star(spark, root))
+
+
+def tip_rate_by_payment_type(spark, root) -> DataFrame:
+    return reports.tip_rate_by_payment_type(star(spark, root))
+
+
+def revenue_by_vendor_month(spark, root) -> DataFrame:
+    return reports.revenue_by_vendor_month(star(spark, root))
+
+
+def speed_by_hour(spark, root) -> DataFrame:
+    return reports.speed_by_hour(star(spark, root))
+
+
+def borough_flow_matrix(spark, root) -> DataFrame:
+    return reports.borough_flow_matrix(star(spark, root))
+
+
+def top_pickup_zones_by_month(spark, root) -> DataFrame:
+    return reports.top_pickup_zones_by_month(star(spark, root))
+
+
+def airport_trip_summary(spark, root) -> DataFrame:
+    return reports.airport_trip_summary(star(spark, root))
+
+
+def fare_per_mile_by_ratecode(spark, root) -> DataFrame:
+    return reports.fare_per_mile_by_ratecode(star(spark, root))
+
+
+def daily_revenue_moving_average(spark, root) -> DataFrame:
+    return reports.daily_revenue_moving_average(star(spark, root))
+
+
+def month_over_month_borough_growth(spark, root) -> DataFrame:
+    return reports.month_over_month_borough_growth(star(spark, root))
+
+
+def duration_percentiles_by_borough(spark, root) -> DataFrame:
+    return reports.duration_percentiles_by_borough(star(spark, root))
+
+
+def trips_by_zone_version(spark, root) -> DataFrame:
+    return reports.trips_by_zone_version(star(spark, root))
+
+
+def passenger_count_distribution(spark, root) -> DataFrame:
+    return reports.passenger_count_distribution(star(spark, root))
+
+
+def surcharge_revenue_by_borough(spark, root) -> DataFrame:
+    return reports.surcharge_revenue_by_borough(star(spark, root))
+
+
+def store_and_forward_share(spark, root) -> DataFrame:
+    return reports.store_and_forward_share(star(spark, root))
 
 
 # ---- estimates, samples, models and graphs ------------------------------------

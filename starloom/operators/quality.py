@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import period_start_col
-from starloom.operators.cleaning import add_trip_metrics, fact_lines, raw_speed, rejection_reason
+from starloom.operators.cleaning import fact_lines, raw_speed, rejection_reason
 from starloom.schema import DOUBLE_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS
 from starloom.sources.trips import with_period
 
@@ -192,15 +192,3 @@ def check_constraints(star) -> DataFrame:
         _row("etl_metadata", "not_null_loaded_at", _nulls(star.ledger, "loaded_at")),
     ]
     return reduce(DataFrame.unionByName, rows).unionByName(foreign_key_violations(star))
-
-
-__all__ = [
-    "add_trip_metrics",
-    "check_constraints",
-    "column_quality_profile",
-    "duplicate_trip_report",
-    "late_trip_report",
-    "speed_clamp_report",
-    "stage_funnel_by_period",
-    "unknown_zone_trips",
-]

@@ -193,15 +193,3 @@ def new_warehouse(spark: SparkSession, root: str, ledger: DataFrame | None) -> W
     else:
         wh.setup()
     return wh
-
-
-__all__ = [
-    "LoadInterrupted",
-    "LoadRejected",
-    "STEPS",
-    "incremental_load",
-    "load_month",
-    "new_warehouse",
-    "pending_period_list",
-    "pending_periods",
-]
