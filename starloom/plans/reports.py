@@ -65,6 +65,7 @@ def versions(star: Star, role: str, *attrs: str) -> DataFrame:
 
 
 def trips_by_borough_time_of_day(star: Star) -> DataFrame:
+    """Trips, tipped trips, tipped share and revenue per pickup borough (as loaded) and pickup time of day."""
     part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour"), "pickup_location_sk").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_tipped").alias("tipped"),
@@ -88,6 +89,7 @@ def trips_by_borough_time_of_day(star: Star) -> DataFrame:
 
 
 def hourly_demand_by_zone(star: Star) -> DataFrame:
+    """Trips and revenue per pickup location, weekday and hour, pooling a location's versions, for demand planning."""
     part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour"), "pickup_location_sk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
     )
@@ -100,6 +102,7 @@ def hourly_demand_by_zone(star: Star) -> DataFrame:
 
 
 def weekday_weekend_profile(star: Star) -> DataFrame:
+    """Weekday against weekend trips per time of day: count and mean stored duration, distance and total."""
     part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("trip_duration_minutes").alias("dur"),
@@ -121,6 +124,7 @@ def weekday_weekend_profile(star: Star) -> DataFrame:
 
 
 def tip_rate_by_payment_type(star: Star) -> DataFrame:
+    """Tipping rate and tip total per payment type, with its description (null for codes without a member)."""
     g = star.facts.groupBy("payment_type_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if("is_tipped").alias("tipped_trips"),
@@ -138,6 +142,7 @@ def tip_rate_by_payment_type(star: Star) -> DataFrame:
 
 
 def revenue_by_vendor_month(star: Star) -> DataFrame:
+    """Fare, tip and total revenue per vendor and load period; late trips count in their file's period."""
     g = star.facts.groupBy("vendor_id", "load_year", "load_month").agg(
         F.count(F.lit(1)).alias("trips"),
         _sum_money("fare_amount").alias("fare_revenue"),
@@ -151,6 +156,7 @@ def revenue_by_vendor_month(star: Star) -> DataFrame:
 
 
 def speed_by_hour(star: Star) -> DataFrame:
+    """Mean stored speed and the number of trips capped at 120 mph per pickup hour."""
     part = star.facts.groupBy(hour_bucket("pickup_datetime_id").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("avg_speed_mph").alias("spd"),
@@ -167,6 +173,7 @@ def speed_by_hour(star: Star) -> DataFrame:
 
 
 def borough_flow_matrix(star: Star) -> DataFrame:
+    """Trips, mean distance and revenue per (pickup borough, drop-off borough) pair; not symmetric."""
     part = star.facts.groupBy("pickup_location_sk", "dropoff_location_sk").agg(
         F.count(F.lit(1)).alias("n"), F.sum("trip_distance").alias("dist"), F.sum("total_amount").alias("rev")
     )
@@ -186,6 +193,7 @@ def borough_flow_matrix(star: Star) -> DataFrame:
 
 
 def top_pickup_zones_by_month(star: Star, top: int = 10) -> DataFrame:
+    """The busiest pickup locations of each load period (ties to the smaller id), with the zone name loaded."""
     part = star.facts.groupBy("load_year", "load_month", "pickup_location_sk").agg(F.count(F.lit(1)).alias("n"))
     j = part.join(versions(star, "pickup", "location_id", "zone"), "pickup_location_sk")
     g = j.groupBy("load_year", "load_month", F.col("pickup_location_id").alias("location_id")).agg(
@@ -200,6 +208,7 @@ def top_pickup_zones_by_month(star: Star, top: int = 10) -> DataFrame:
 
 
 def airport_trip_summary(star: Star) -> DataFrame:
+    """Per load period: trips, airport trips (rate code 2 or 3, or an airport fee), their share and revenue."""
     airport = F.coalesce(F.col("ratecode_id").isin(2, 3) | (F.col("airport_fee") > 0), F.lit(False))
     g = star.facts.groupBy("load_year", "load_month").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -212,6 +221,7 @@ def airport_trip_summary(star: Star) -> DataFrame:
 
 
 def fare_per_mile_by_ratecode(star: Star) -> DataFrame:
+    """Trips, distance, fare and fare per mile per rate code, with the rate description."""
     g = star.facts.groupBy("ratecode_id").agg(
         F.count(F.lit(1)).alias("trips"),
         _sum_money("trip_distance").alias("total_distance"),
@@ -249,6 +259,7 @@ def daily_revenue_moving_average(star: Star) -> DataFrame:
 
 
 def month_over_month_borough_growth(star: Star) -> DataFrame:
+    """Trips per pickup borough and load period, against the same borough's previous calendar period."""
     part = star.facts.groupBy("load_year", "load_month", "pickup_location_sk").agg(F.count(F.lit(1)).alias("n"))
     j = part.join(versions(star, "pickup", "borough"), "pickup_location_sk")
     cur = j.groupBy("pickup_borough", "load_year", "load_month").agg(F.sum("n").cast("long").alias("trips"))
@@ -295,12 +306,14 @@ def duration_percentiles_by_borough(star: Star) -> DataFrame:
 
 
 def trips_by_zone_version(star: Star) -> DataFrame:
+    """Trips and revenue per pickup location version; facts stay with the version they were loaded with."""
     part = star.facts.groupBy("pickup_location_sk").agg(F.count(F.lit(1)).alias("trips"), _sum_money("total_amount").alias("revenue"))
     v = bounded_broadcast(star.location_dim.select(F.col("location_sk").alias("pickup_location_sk"), "location_id", "valid_from", "zone"))
     return part.join(v, "pickup_location_sk").select("location_id", "valid_from", "zone", "trips", "revenue")
 
 
 def passenger_count_distribution(star: Star) -> DataFrame:
+    """Trips and share per stored passenger count within each load period."""
     g = star.facts.groupBy("load_year", "load_month", "passenger_count").agg(F.count(F.lit(1)).alias("trips"))
     w = Window.partitionBy("load_year", "load_month")
     return g.select(
@@ -309,6 +322,7 @@ def passenger_count_distribution(star: Star) -> DataFrame:
 
 
 def surcharge_revenue_by_borough(star: Star) -> DataFrame:
+    """Congestion surcharge, central-district fee and airport fee totals per pickup borough and load period."""
     part = star.facts.groupBy("load_year", "load_month", "pickup_location_sk").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("congestion_surcharge").alias("c"),
@@ -325,6 +339,7 @@ def surcharge_revenue_by_borough(star: Star) -> DataFrame:
 
 
 def store_and_forward_share(star: Star) -> DataFrame:
+    """Share of each vendor's trips that were held in the vehicle before sending."""
     g = star.facts.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.col("store_and_fwd_flag") == "Y").alias("stored_trips")
     )
