@@ -9,15 +9,19 @@ commit log:
 * ``stream_trip_files`` loads each staged period into the warehouse once
   the period is complete (a file of a later period has arrived, or the
   caller declares the landing finished). The ledger skips finished periods.
-* ``stream_fact_lines`` stages prepared fact lines (all stateless filters),
-  over which the hourly-pickup and vendor-revenue totals are computed; no
-  line is dropped for arriving late.
+* ``stream_hourly_pickups`` and ``stream_running_vendor_revenue`` keep
+  running totals in a stateful streaming aggregation. There is no watermark,
+  so no line is dropped for arriving late; the totals live in the query's
+  state store (checkpointed with its progress) and are read back with the
+  state data source, so a restart neither loses nor double-counts a line.
+  Their state is bounded by hours times zones, and by vendors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.plans.loader import load_month, pending_period_list
@@ -84,15 +88,68 @@ def stream_fact_lines(spark: SparkSession, landing_dir: str, sink_dir: str, chec
     return spark.read.parquet(sink_dir)
 
 
+def running_totals(spark: SparkSession, aggregated: DataFrame, checkpoint_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Run a streaming aggregation over everything landed so far and return its totals.
+
+    Update mode into a no-op sink: the totals are the aggregation state,
+    stored in ``checkpoint_dir`` with the stream's progress and read back
+    through the state data source (keys, then aggregate values in order).
+    """
+    q = (
+        aggregated.writeStream.format("noop")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    try:
+        state = spark.read.format("statestore").load(checkpoint_dir)
+        state.schema
+    except Exception as e:
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" not in str(e):
+            raise
+        # Nothing has landed yet: the totals are empty.
+        return spark.createDataFrame([], aggregated.schema)
+    # State fields are named after the aggregate buffers (two sums are both
+    # "sum"), so they are renamed by position with a struct cast.
+    key_type = T.StructType([T.StructField(n, f.dataType) for n, f in zip(keys, state.schema["key"].dataType.fields)])
+    value_type = T.StructType([T.StructField(n, f.dataType) for n, f in zip(values, state.schema["value"].dataType.fields)])
+    return state.select(F.col("key").cast(key_type).alias("k"), F.col("value").cast(value_type).alias("v")).select("k.*", "v.*")
+
+
+def stream_hourly_pickups(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Fact lines and revenue per pickup hour and pickup zone, kept as running streaming state."""
+    facts = fact_lines(prepare_trips(landed_stream(spark, landing_dir)))
+    agg = facts.groupBy(F.window(F.col(PICKUP), "1 hour").start.alias("window_start"), "pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    return running_totals(spark, agg, checkpoint_dir, ["window_start", "pulocationid"], ["trips", "revenue"])
+
+
+def stream_running_vendor_revenue(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Running fact lines, revenue, tips and latest pickup per vendor, kept as streaming state."""
+    facts = fact_lines(prepare_trips(landed_stream(spark, landing_dir)))
+    agg = facts.groupBy("vendorid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+        F.max(PICKUP).alias("last_pickup"),
+    )
+    return running_totals(spark, agg, checkpoint_dir, ["vendorid"], ["trips", "revenue", "tips", "last_pickup"])
+
+
 def hourly_pickups(fact_lines_df: DataFrame) -> DataFrame:
-    """Fact lines and revenue per pickup hour window and pickup zone."""
+    """Fact lines and revenue per pickup hour window and pickup zone (batch form)."""
     return fact_lines_df.groupBy(
         F.date_trunc("hour", F.col(PICKUP)).cast("timestamp_ntz").alias("window_start"), "pulocationid"
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
 
 
 def running_vendor_revenue(fact_lines_df: DataFrame) -> DataFrame:
-    """Running totals per vendor: fact lines, revenue, tips and the latest pickup seen."""
+    """Totals per vendor: fact lines, revenue, tips and the latest pickup (batch form)."""
     return fact_lines_df.groupBy("vendorid").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
