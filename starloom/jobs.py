@@ -14,14 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.periods import default_load_time
+from starloom.functions.periods import default_load_time, period_marker
 from starloom.operators import cleaning, dimensions, facts, history, quality
-from starloom.plans import approximate, graph, models, reports
+from starloom.plans import approximate, audit, graph, models, reports
 from starloom.plans.loader import LoadInterrupted, incremental_load as run_incremental_load
 from starloom.plans.loader import load_month as run_load_month
 from starloom.plans.loader import lookup_for, new_warehouse, pending_period_list
 from starloom.plans.loader import pending_periods as pending_periods_of
-from starloom.plans.star import Star, derive_star
+from starloom.plans.star import Star, derive_star, guarded, pending_lines
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import METRIC_COLUMNS, RAW_TRIP_COLUMNS, ZONE_ATTRIBUTES
 from starloom.session import new_work_dir
@@ -70,8 +70,6 @@ def _publications(snapshots: DataFrame) -> list:
 
 
 def _period_prepared(prepared: DataFrame, year: int, month: int) -> DataFrame:
-    from starloom.functions.periods import period_marker
-
     return prepared.filter(F.col("source_file").contains(period_marker(year, month)))
 
 
@@ -467,10 +465,7 @@ def zone_flow_rank(spark, root) -> DataFrame:
 
 def period_load_summary(spark, root) -> DataFrame:
     """What each period loaded by an incremental load of the landed tables added to the star."""
-    from starloom.plans.audit import period_load_summary as summary
-    from starloom.plans.star import guarded, pending_lines
-
     lines = trip_lines(spark, root)
     ledger = ledger_rows(spark, root)
     dated, _, _ = pending_lines(spark, lines, ledger)
-    return summary(guarded(cleaning.prepare_trips(dated)), derive_star(spark, lines, zone_snapshots(spark, root), ledger))
+    return audit.period_load_summary(guarded(cleaning.prepare_trips(dated)), derive_star(spark, lines, zone_snapshots(spark, root), ledger))
