@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.schema import UNKNOWN, ZONE_ATTRIBUTES, ZONE_NULL_TOKENS
@@ -75,15 +75,23 @@ def publications(snapshots: DataFrame) -> DataFrame:
 def publication_for_periods(periods: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each (year, month), the latest publication on or before the period's first day.
 
-    Periods with no earlier publication get a null published_on (an empty lookup).
-    Both inputs are small: one row per period and per publication.
+    Period starts and publication dates are merged into one timeline and each
+    period takes the last publication seen so far (a publication on the first
+    day counts). Periods with no earlier publication get a null published_on.
+    The timeline has one row per period and per publication date, both
+    bounded by the calendar.
     """
-    pubs = publications(snapshots)
-    first_day = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-    joined = periods.select("year", "month", first_day.alias("_first")).join(
-        F.broadcast(pubs), F.col("published_on") <= F.col("_first"), "left"
+    starts = periods.select(
+        "year", "month", F.make_date("year", "month", F.lit(1)).alias("_day"), F.lit(1).alias("_order"),
+        F.lit(None).cast("date").alias("_pub"),
     )
-    return joined.groupBy("year", "month").agg(F.max("published_on").alias("published_on"))
+    pubs = publications(snapshots).select(
+        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+        F.col("published_on").alias("_day"), F.lit(0).alias("_order"), F.col("published_on").alias("_pub"),
+    )
+    w = Window.orderBy("_day", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = starts.unionByName(pubs).withColumn("published_on", F.last("_pub", ignorenulls=True).over(w))
+    return timeline.filter(F.col("_order") == 1).select("year", "month", "published_on")
 
 
 def default_publication(spark: SparkSession, snapshots: DataFrame, year: int, month: int):
