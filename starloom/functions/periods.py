@@ -29,6 +29,11 @@ def period_marker(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}/"
 
 
+def in_period(source_file: Column, year: int, month: int) -> Column:
+    """Lines of one period: a substring test the Parquet scan can apply, then the exact folder test."""
+    return source_file.contains(period_marker(year, month)) & (period_text(source_file) == f"{year:04d}-{month:02d}")
+
+
 def period_start(year: int, month: int) -> dt.datetime:
     return dt.datetime(year, month, 1)
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.periods import default_load_time, period_marker
+from starloom.functions.periods import default_load_time, in_period
 from starloom.operators import cleaning, dimensions, facts, history, quality
 from starloom.plans import approximate, audit, graph, models, reports
 from starloom.plans.loader import LoadInterrupted, incremental_load as run_incremental_load
@@ -70,7 +70,7 @@ def _publications(snapshots: DataFrame) -> list:
 
 
 def _period_prepared(prepared: DataFrame, year: int, month: int) -> DataFrame:
-    return prepared.filter(F.col("source_file").contains(period_marker(year, month)))
+    return prepared.filter(in_period(F.col("source_file"), year, month))
 
 
 def _earlier_prepared(prepared: DataFrame, year: int, month: int) -> DataFrame:

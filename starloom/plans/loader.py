@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.periods import default_load_time, period_marker
+from starloom.functions.periods import default_load_time, in_period
 from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.operators.dimensions import (
     location_stage,
@@ -88,7 +88,7 @@ def load_month(
     if wh.month_already_loaded(year, month):
         return False
     t = load_time or default_load_time(year, month)
-    period_lines = lines.filter(F.col("source_file").contains(period_marker(year, month)))
+    period_lines = lines.filter(in_period(F.col("source_file"), year, month))
     prepared = prepare_trips(period_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_history_time(wh, t)

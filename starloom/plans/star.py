@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import TRIP_ID_PERIOD_BASE, datetime_id, location_sk, trip_id
-from starloom.functions.periods import load_time_col, period_marker
+from starloom.functions.periods import in_period, load_time_col
 from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.operators.dimensions import (
     datetime_dimension,
@@ -88,7 +88,7 @@ def pending_lines(spark: SparkSession, lines: DataFrame, ledger: DataFrame, file
     """
     files = files if files is not None else landed_files(lines)
     rows = pending_period_rows(files, ledger)
-    keep = reduce(lambda a, b: a | b, [F.col("source_file").contains(period_marker(y, m)) for y, m in rows], F.lit(False))
+    keep = reduce(lambda a, b: a | b, [in_period(F.col("source_file"), y, m) for y, m in rows], F.lit(False))
     periods = spark.createDataFrame(rows, "year int, month int")
     return with_period(lines.filter(keep)), periods, files
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.periods import period_marker, period_month, period_year
+from starloom.functions.periods import in_period, period_month, period_year
 from starloom.schema import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
 
@@ -48,7 +48,7 @@ def scan_trip_month(spark: SparkSession, path: str, year: int, month: int) -> Da
     readers receive as a pushed-down predicate.
     """
     lines = read_trip_lines(spark, path)
-    return lines.filter(F.col("source_file").contains(period_marker(year, month))).select(*RAW_TRIP_COLUMNS)
+    return lines.filter(in_period(F.col("source_file"), year, month)).select(*RAW_TRIP_COLUMNS)
 
 
 def landed_periods(lines: DataFrame) -> DataFrame:

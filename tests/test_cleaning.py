@@ -141,3 +141,14 @@ def test_conform_rounds_half_away_and_fails_on_overflow(spark):
     infinite = cleaning.prepare_trips(base).withColumn("tip_amount", F.lit(math.inf))
     with pytest.raises(Exception, match="does not fit"):
         conform_fact_types(infinite).collect()
+
+
+def test_period_is_the_folder_holding_the_file(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.functions.periods import in_period, period_month, period_year
+
+    paths = ["landing/trips_2025-04/a.parquet", "landing/2025-03/trips_2025-04/b.parquet", "landing/trips_2025-03/c.parquet"]
+    df = spark.createDataFrame([(p,) for p in paths], "source_file string")
+    got = df.select(period_year(F.col("source_file")), period_month(F.col("source_file")), in_period(F.col("source_file"), 2025, 3)).collect()
+    assert [tuple(r) for r in got] == [(2025, 4, False), (2025, 4, False), (2025, 3, True)]
