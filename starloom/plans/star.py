@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import TRIP_ID_PERIOD_BASE, datetime_id, location_sk, trip_id
 from starloom.functions.periods import in_period, load_time_col
 from starloom.operators.cleaning import fact_lines, prepare_trips
-from starloom.operators.dimensions import (
-    datetime_dimension,
-    observed_locations,
-    payment_dimension,
-    ratecode_dimension,
-    vendor_dimension,
-)
+from starloom.operators.dimensions import datetime_dimension, payment_dimension, ratecode_dimension, vendor_name
 from starloom.operators.facts import CONFORMED_COLUMNS, conform_columns
 from starloom.operators.history import history_from_stages, versions_from_stages
 from starloom.plans.warehouse import Warehouse
@@ -108,9 +102,24 @@ def guarded(prepared: DataFrame) -> DataFrame:
     )
 
 
-def location_stages(prepared: DataFrame, periods: DataFrame, snapshots: DataFrame) -> DataFrame:
+def observed_members(prepared: DataFrame) -> DataFrame:
+    """Distinct (year, month, kind, id): location ids used as pickup or drop-off (kind 0)
+    and vendor ids (kind 1) of each period, in one pass and one shuffle of distinct values.
+
+    Bounded by periods x (zones + vendors); materialised once, it feeds both
+    the location stage and the vendor dimension.
+    """
+    kinds = F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("pulocationid").cast("int").alias("id")),
+        F.struct(F.lit(0).alias("kind"), F.col("dolocationid").cast("int").alias("id")),
+        F.struct(F.lit(1).alias("kind"), F.col("vendorid").cast("int").alias("id")),
+    )
+    return checkpointed(prepared.select("year", "month", F.explode(kinds).alias("m")).select("year", "month", "m.*").distinct())
+
+
+def location_stages(members: DataFrame, periods: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per pending period, each observed location with attributes from that period's lookup."""
-    observed = observed_locations(prepared, "year", "month")
+    observed = members.filter(F.col("kind") == 0).select("year", "month", F.col("id").alias("location_id"))
     pubs = publication_for_periods(periods, snapshots)
     zones = bounded_broadcast(clean_zone_lines(snapshots))
     staged = (
@@ -146,9 +155,10 @@ def derive_star(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, led
     dated, periods, files = pending_lines(spark, lines, ledger)
     prepared = guarded(prepare_trips(dated))
 
-    # The stage has one row per period and observed zone; materialising it
-    # once lets facts and the location dimension share it without a rescan.
-    staged = checkpointed(history_from_stages(location_stages(prepared, periods, snapshots), "valid_from"))
+    # One distinct pass over the trips gives the zones and vendors of each
+    # period; the stage and history are small windows over that table.
+    members = observed_members(prepared)
+    staged = checkpointed(history_from_stages(location_stages(members, periods, snapshots), "valid_from"))
     location_dim = versions_from_stages(staged, "valid_from")
     keys = bounded_broadcast(
         staged.select("year", "month", "location_id", location_sk(F.col("location_id"), F.col("version")).alias("sk"))
@@ -182,7 +192,10 @@ def derive_star(spark: SparkSession, lines: DataFrame, snapshots: DataFrame, led
         facts=facts,
         datetime_dim=datetime_dimension(prepared),
         location_dim=location_dim,
-        vendor_dim=vendor_dimension(prepared),
+        vendor_dim=members.filter(F.col("kind") == 1)
+        .select(F.col("id").cast("smallint").alias("vendor_id"))
+        .distinct()
+        .withColumn("vendor_name", vendor_name(F.col("vendor_id"))),
         payment_dim=payment_dimension(spark),
         ratecode_dim=ratecode_dimension(spark),
         ledger=full_ledger,
