@@ -145,23 +145,30 @@ def foreign_key_violations(star) -> DataFrame:
     the network.
     """
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(col).cast("long").alias("key")) for name, col, _, _ in FOREIGN_KEYS])
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("constraint_name"), F.lit(table).alias("parent"), F.col(col).cast("long").alias("key"))
+                for name, col, table, _ in FOREIGN_KEYS
+            ]
+        )
     )
     keys = (
         star.facts.select(pairs.alias("p"))
         .select("p.*")
         .filter(F.col("key").isNotNull())
-        .groupBy("constraint_name", "key")
+        .groupBy("constraint_name", "parent", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Each parent table is read once, however many fact columns reference it.
+    parent_keys = {table: pk for _, _, table, pk in FOREIGN_KEYS}
     parents = reduce(
         DataFrame.unionByName,
         [
-            getattr(star, table).select(F.lit(name).alias("constraint_name"), F.col(pk).cast("long").alias("key"))
-            for name, _, table, pk in FOREIGN_KEYS
+            getattr(star, table).select(F.lit(table).alias("parent"), F.col(pk).cast("long").alias("key"))
+            for table, pk in parent_keys.items()
         ],
     ).distinct()
-    orphans = keys.join(parents, ["constraint_name", "key"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("v"))
+    orphans = keys.join(parents, ["parent", "key"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("v"))
     names = star.facts.sparkSession.createDataFrame([(n,) for n, _, _, _ in FOREIGN_KEYS], "constraint_name string")
     return names.join(orphans, "constraint_name", "left").select(
         F.lit("trips_fact").alias("table_name"), "constraint_name", F.coalesce("v", F.lit(0)).cast("long").alias("violations")
