@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.llm import mixing, personal_data
+from starloom.llm import contamination, language, mixing, nearest, personal_data, quality
+from starloom.session import checkpointed
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """A document's fold, from a checksum of its id as text; a null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three folds of four."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    model = language.fit_languages(docs.filter(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "cross_entropy", "accepted")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document, as counts and spans."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -21,3 +37,27 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents repeated so that each source's share follows the square root of its size."""
     docs = table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.dampened_weights(docs, 0.5))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of two folds of three."""
+    docs = table(spark, folder, "documents")
+    measured = checkpointed(docs.select("doc_id", quality.text_statistics("text").alias("statistics")))
+    held_out = fold("doc_id", 3) == 1
+    labels = table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out)
+    model = quality.fit_rules(measured.join(labels, "doc_id"))
+    score = model.score(F.col("statistics"))
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, one row per document and item."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = nearest.whole_components(table(spark, folder, "embeddings"))
+    return nearest.top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)

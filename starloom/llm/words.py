@@ -44,13 +44,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of a run of texts: text i owns words ``first[i]`` to ``first[i + 1]``."""
+    """The words of a run of texts: text i owns words ``first[i]`` to ``first[i + 1]``, and bytes ``edges[i]`` to ``edges[i + 1]``."""
 
     hashes: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    edges: np.ndarray
 
     def text(self, i: int, j: int) -> str:
         """Words i to j (exclusive) as they stand, with what separates them."""
@@ -79,7 +80,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if not len(data):
         none = np.empty(0, np.int64)
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data)
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, offsets)
     space = _SPACE[data]
     before, after = np.empty(len(data), bool), np.empty(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
@@ -93,15 +94,14 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, offsets), start, end, data)
-
-
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold about CHUNK_BYTES, or one longer text."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes) // CHUNK_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                yield batch.slice(a, b - a)
+    return Words(hashes, np.searchsorted(start, offsets), start, end, data, offsets)
+
+
+def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of texts so that each part holds about CHUNK_BYTES, or one longer text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield texts.slice(a, b - a)
