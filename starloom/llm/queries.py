@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import contamination, language, mixing, nearest, personal_data, quality
+from starloom.llm import contamination, language, mixing, near_duplicates, nearest, personal_data, quality
 from starloom.session import checkpointed
 
 
@@ -61,3 +61,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = nearest.whole_components(table(spark, folder, "embeddings"))
     return nearest.top_k(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
