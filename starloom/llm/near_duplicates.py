@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.recurring import look_up, recurring_counts
+from starloom.llm.recurring import look_up, recurring_counts, recurring_flags, recurs
 from starloom.llm.words import hash_words, mix, text_chunks
-from starloom.session import checkpointed
+from starloom.session import bounded_broadcast, checkpointed, new_work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -77,7 +77,7 @@ def _sets(docs: DataFrame) -> DataFrame:
             place = np.arange(len(shingles)) - np.repeat(first[:-1], n)
             yield shingles[place < np.repeat(_missing(n) + _first_prefix(n), n)]
 
-    shared = docs.sparkSession.sparkContext.broadcast(recurring_counts(docs.select("text"), prefixes))
+    shared = docs.sparkSession.sparkContext.broadcast(recurring_flags(docs.select("text"), prefixes))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +86,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 shingles, first = shingle_sets(texts)
                 n = np.diff(first)
                 place = np.arange(len(shingles)) - np.repeat(first[:-1], n)
-                hit = (place < np.repeat(_missing(n) + _first_prefix(n), n)) & (look_up(shared.value, shingles) > 0)
+                hit = (place < np.repeat(_missing(n) + _first_prefix(n), n)) & recurs(shared.value, shingles)
                 hits = np.concatenate([[0], np.cumsum(hit)])
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
                 ids = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
@@ -101,7 +101,15 @@ def _sets(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", row_id().alias("row_id"))
-    return checkpointed(rows.mapInArrow(measure, f"doc_id {kind}, row_id long, n_shingles long, set_id long, shingles binary"))
+    found = rows.mapInArrow(measure, f"doc_id {kind}, row_id long, n_shingles long, set_id long, shingles binary")
+    return _stored(found.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a large intermediate table to the shared folder and read it back, so later steps read only their columns."""
+    path = new_work_dir(df.sparkSession, "near-duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _prefix_entries(sets: DataFrame) -> DataFrame:
@@ -173,12 +181,19 @@ def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    While the pairs are few enough to be shipped to every task, only the sets they
+    name are moved.
+    """
+    wanted = checkpointed(pairs)
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"), F.col("n_shingles").alias("n_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"), F.col("n_shingles").alias("n_b"))
     close = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
     linked = F.arrow_udf(_linked, "boolean")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").filter(close).filter(linked("of_a", "of_b")).select("a", "b")
+    members = left.join(bounded_broadcast(wanted), "a")
+    hubs = right.join(bounded_broadcast(wanted.select("b").distinct()), "b", "left_semi")
+    return members.join(hubs, "b").filter(close).filter(linked("of_a", "of_b")).select("a", "b")
 
 
 def _enough(pairs: DataFrame) -> DataFrame:
@@ -192,7 +207,7 @@ def _star_pairs(entries: DataFrame, centre: Column) -> DataFrame:
     hub = entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "component", "matches"), centre).alias("hub"))
     met = entries.join(hub, "shingle").filter("component <> hub.component")
     return met.select(
-        F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"), F.least("matches", "hub.matches").alias("asked")
+        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.least("matches", "hub.matches").alias("asked")
     )
 
 
@@ -224,10 +239,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     so no link between components is missed.
     """
     found = _sets(docs)
-    sets = checkpointed(found.filter("shingles IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles")))
-    entries = checkpointed(_prefix_entries(sets))
-    classes = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
-    links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).filter("a <> b")
+    candidates = found.filter("shingles IS NOT NULL")
+    first_rows = checkpointed(candidates.groupBy("set_id").agg(F.min("row").alias("row")))
+    sets = candidates.join(bounded_broadcast(first_rows.select("row")), "row", "left_semi").select("set_id", "n_shingles", "shingles")
+    entries = _stored(_prefix_entries(sets))
+    classes = first_rows.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
+    links = first_rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     for round_ in range(STAR_ROUNDS + 1):
         grouped = entries.join(classes, entries.set_id == classes.node, "left").select(
             *entries.columns, F.coalesce("component", "set_id").alias("component")

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# The table has 2**25 one-byte counters (32 MB) whatever the size of the input.
+# A table has 2**25 one-byte counters, or as many bytes of single bits (32 MB), whatever the size of the input.
 TABLE_BITS = 25
+FLAG_BITS = TABLE_BITS + 3
 # Hashes a task holds before it hands on its counts.
 HELD_HASHES = 2_000_000
 
@@ -25,13 +26,20 @@ def bucket_bits(df: DataFrame) -> int:
     return min(max(4, (4 * partitions - 1).bit_length()), TABLE_BITS - 4)
 
 
-def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """Counters indexed by the highest TABLE_BITS bits of a hash.
+def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """One bit for each value of a hash's highest FLAG_BITS bits: whether such a hash occurs in two documents.
 
-    ``hashes`` yields the distinct hashes of each document of a batch, joined in
-    arrays. A counter is 0 if no hash of that index occurs in two documents, and
-    otherwise the highest count among its hashes, up to 255.
+    ``hashes`` yields the distinct hashes of each document of a batch, joined in arrays.
     """
+    return _table(df, hashes, flags=True)
+
+
+def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """Like recurring_flags, with counters: 0 if no hash recurs, else the highest count among the hashes, up to 255."""
+    return _table(df, hashes, flags=False)
+
+
+def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], flags: bool) -> np.ndarray:
     bits = bucket_bits(df)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -63,9 +71,11 @@ def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         totals = np.add.reduceat(counts, starts)
         again = totals > 1
-        slot = (found[starts][again] >> np.uint64(64 - TABLE_BITS)).astype(np.int64) & (2 ** (TABLE_BITS - bits) - 1)
-        counters = np.zeros(2 ** (TABLE_BITS - bits), np.uint8)
+        wide = FLAG_BITS if flags else TABLE_BITS
+        slot = (found[starts][again] >> np.uint64(64 - wide)).astype(np.int64) & (2 ** (wide - bits) - 1)
+        counters = np.zeros(2 ** (wide - bits), np.uint8)
         np.maximum.at(counters, slot, np.minimum(totals[again], 255).astype(np.uint8))
+        counters = np.packbits(counters > 0) if flags else counters
         return pa.table({"bucket": table.column("bucket").slice(0, 1), "counters": pa.array([counters.tobytes()], pa.binary())})
 
     merged = df.mapInArrow(count, "bucket int, payload binary").groupBy("bucket").applyInArrow(merge, "bucket int, counters binary")
@@ -75,5 +85,11 @@ def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[
     return result.ravel()
 
 
+def recurs(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may occur in two documents; never False for one that does."""
+    at = (hashes >> np.uint64(64 - FLAG_BITS)).astype(np.int64)
+    return (flags[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
 def look_up(counters: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return counters[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
