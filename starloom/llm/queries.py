@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import contamination, language, mixing, near_duplicates, nearest, personal_data, quality
+from starloom.llm import contamination, language, mixing, near_duplicates, nearest, personal_data, quality, repeated_passages, scoring
 from starloom.session import checkpointed
 
 
@@ -66,3 +66,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, learned from six folds of seven."""
+    held_out = fold("doc_id", 7) == 2
+    docs = table(spark, folder, "documents").withColumn("learn", ~held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scoring.score_texts(docs, "learn").select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, as counts and a digest."""
+    kept = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
