@@ -39,7 +39,7 @@ TABLE_SCHEMAS = {
 FACT_TABLE = "trips_fact"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -55,14 +55,14 @@ class Warehouse:
 
     # ---- set-up -------------------------------------------------------
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path("etl_metadata"))
+        return path_exists(self.spark, self.path("etl_metadata"))
 
     def setup(self, ledger: DataFrame | None = None) -> "Warehouse":
         """Create any missing table empty and seed the static dimensions; never erases data."""
         for name, schema in TABLE_SCHEMAS.items():
-            if not _path_exists(self.spark, self.path(name)):
+            if not path_exists(self.spark, self.path(name)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
-        if not _path_exists(self.spark, self.path(FACT_TABLE)):
+        if not path_exists(self.spark, self.path(FACT_TABLE)):
             empty = self.spark.createDataFrame([], FACT_SCHEMA)
             empty.write.mode("append").partitionBy("load_year", "load_month").parquet(self.path(FACT_TABLE))
         self._seed(payment_dimension(self.spark), "payment_dim", "payment_type_id")
@@ -104,10 +104,20 @@ class Warehouse:
         out.write.mode("append").parquet(self.path(table))
 
     def write_fact_partition(self, facts: DataFrame, year: int, month: int) -> None:
-        """Replace the period's fact partition whole; other partitions are untouched."""
-        target = f"{self.path(FACT_TABLE)}/load_year={year}/load_month={month}"
-        cols = [f.name for f in FACT_SCHEMA.fields if f.name not in ("load_year", "load_month")]
-        facts.select(*cols).write.mode("overwrite").parquet(target)
+        """Replace the period's fact partition whole; other partitions are untouched.
+
+        Spark writes the new rows beside the old ones and switches when all are
+        written, so a write that fails leaves the partition as it was.
+        """
+        period = {"load_year": year, "load_month": month}
+        rows = facts.select(
+            *[(F.lit(period[f.name]).cast(f.dataType) if f.name in period else F.col(f.name)).alias(f.name) for f in FACT_SCHEMA.fields]
+        )
+        if rows.isEmpty():  # a dynamic overwrite without rows would replace nothing
+            rows.drop(*period).write.mode("overwrite").parquet(f"{self.path(FACT_TABLE)}/load_year={year}/load_month={month}")
+        else:
+            replace = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            replace.partitionBy(*period).parquet(self.path(FACT_TABLE))
 
     # ---- ledger -------------------------------------------------------
     def month_already_loaded(self, year: int, month: int) -> bool:

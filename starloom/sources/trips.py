@@ -36,6 +36,24 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     return conform_raw(spark.read.parquet(path))
 
 
+def read_published_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of monthly files as they are published, with lineage taken from the files themselves.
+
+    Each path is one Parquet file, or a folder of files with the same columns,
+    whose file names hold their period as YYYY-MM. source_file becomes
+    ``published/YYYY-MM/<file name>`` and source_row the line's place in its file.
+    """
+    lines = None
+    for path in paths:
+        name = F.col("_metadata.file_name")
+        period = F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})", 1)
+        file = spark.read.parquet(path).withColumns(
+            {"source_file": F.concat(F.lit("published/"), period, F.lit("/"), name), "source_row": F.col("_metadata.row_index")}
+        )
+        lines = conform_raw(file) if lines is None else lines.unionByName(conform_raw(file))
+    return lines if lines is not None else spark.createDataFrame([], RAW_TRIP_SCHEMA)
+
+
 def with_period(df: DataFrame) -> DataFrame:
     """Add the load period (year, month) named by each line's source_file."""
     return df.withColumns({"year": period_year(F.col("source_file")), "month": period_month(F.col("source_file"))})

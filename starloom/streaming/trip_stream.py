@@ -19,16 +19,20 @@ commit log:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.plans.loader import load_month, pending_period_list
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import Warehouse, path_exists
 from starloom.schema import PICKUP, RAW_TRIP_SCHEMA
 from starloom.sources.trips import conform_raw, with_period
 
+log = logging.getLogger(__name__)
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landed lines as a stream, a bounded number of files per micro-batch, oldest first."""
@@ -62,14 +66,20 @@ def stream_trip_files(
     staging_dir: str,
     checkpoint_dir: str,
     snapshots: DataFrame,
-    landing_finished: bool = True,
+    landing_finished: bool = False,
 ) -> list[tuple[int, int]]:
     """Ingest new files, then load complete staged periods in month order; returns the periods loaded.
 
     The newest staged period counts as complete only when ``landing_finished``
-    is set, since more of its files may still arrive.
+    is set, since more of its files may still arrive. Files that arrive after
+    their period was loaded are staged but not loaded; each is named in a warning.
     """
+    before = None
+    if path_exists(wh.spark, f"{staging_dir}/_spark_metadata"):
+        before = {r[0] for r in wh.spark.read.schema(RAW_TRIP_SCHEMA).parquet(staging_dir).select("source_file").distinct().collect()}
     staged = stage_landed_lines(wh.spark, landing_dir, staging_dir, checkpoint_dir)
+    for late in late_files(staged, wh.ledger(), before or set()):
+        log.warning("%s arrived after its period was loaded", late)
     periods = pending_period_list(staged, wh.ledger())
     if periods and not landing_finished:
         newest = with_period(staged.select("source_file")).agg(F.max(F.struct("year", "month")).alias("p")).first()["p"]
@@ -81,6 +91,13 @@ def stream_trip_files(
     return done
 
 
+def late_files(staged: DataFrame, ledger: DataFrame, known: set[str]) -> list[str]:
+    """Staged files, other than the known ones, whose period the ledger already holds."""
+    files = with_period(staged.select("source_file").distinct())
+    loaded = files.join(ledger.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    return sorted(r["source_file"] for r in loaded.select("source_file").collect() if r["source_file"] not in known)
+
+
 def stream_fact_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str) -> DataFrame:
     """Stage prepared fact lines (rate codes 1-6) as files arrive; returns the staged fact lines."""
     facts = fact_lines(prepare_trips(landed_stream(spark, landing_dir)))

@@ -13,6 +13,8 @@ from starloom.plans.loader import LoadInterrupted, STEPS, incremental_load, new_
 from starloom.plans.star import Star, derive_star
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import FACT_COLUMNS, RAW_TRIP_SCHEMA
+from starloom.sources.trips import read_published_files
+from starloom.streaming.trip_stream import stream_trip_files
 
 LEDGER = "year int, month int, loaded_at timestamp_ntz"
 
@@ -135,3 +137,44 @@ def test_write_fact_partition_replaces_only_its_period(spark, small):
     counts = {(r["load_year"], r["load_month"]): r["fact_count"] for r in jobs.write_fact_partition(spark, small).collect()}
     funnel = {(r["year"], r["month"]): r["fact_lines"] for r in jobs.stage_funnel_by_period(spark, small).collect()}
     assert counts == funnel
+
+
+def test_a_failed_rewrite_keeps_the_stored_facts(spark, tiny):
+    lines, snaps, ledger = tiny
+    wh = new_warehouse(spark, fresh_root(), ledger)
+    incremental_load(wh, lines, snaps)
+    before = fact_rows(wh.facts())
+    broken = spark.read.schema(wh.facts().schema).parquet(wh.path("trips_fact")).withColumn("trip_id", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.write_fact_partition(broken, 2025, 1)
+    assert fact_rows(wh.facts()) == before
+
+
+def test_a_period_waits_for_all_its_files(spark, tiny, caplog):
+    lines, snaps, ledger = tiny
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = new_warehouse(spark, f"{base}/wh", ledger)
+    january = lines.filter("source_file LIKE '%2025-01%'")
+    second = january.withColumn("source_file", F.lit("landing/trips_2025-01/part-1.parquet"))
+    folders = [f"{base}/{x}" for x in ("landing", "staging", "checkpoint")]
+    for part, loaded in ((january, []), (second, []), (lines.filter("source_file LIKE '%2025-02%'"), [(2025, 1)])):
+        part.coalesce(1).write.mode("append").parquet(folders[0])
+        assert stream_trip_files(wh, *folders, snaps) == loaded
+    assert wh.facts().filter("load_month = 1").count() == 4
+    january.withColumn("source_file", F.lit("landing/trips_2025-01/part-2.parquet")).coalesce(1).write.mode("append").parquet(folders[0])
+    assert stream_trip_files(wh, *folders, snaps) == []
+    assert "part-2.parquet arrived after its period was loaded" in caplog.text
+
+
+def test_published_files_load_like_landed_lines(spark, tiny):
+    lines, snaps, ledger = tiny
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = []
+    for month in (1, 2, 3):
+        rows = lines.filter(F.col("source_file").contains(f"2025-0{month}")).orderBy("source_row").drop("source_file", "source_row")
+        paths.append(f"{base}/yellow_2025-0{month}.parquet")
+        rows.withColumnRenamed("vendorid", "VendorID").toPandas().to_parquet(paths[-1], coerce_timestamps="us")
+    landed, published = (new_warehouse(spark, fresh_root(), ledger) for _ in range(2))
+    incremental_load(landed, lines, snaps)
+    incremental_load(published, read_published_files(spark, paths), snaps)
+    assert fact_rows(published.facts()) == fact_rows(landed.facts())
