@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from starloom.llm.words import Words, hash_words, text_chunks
 
 SEED_WORDS = 3
-# Of each run of this many neighbouring n-grams of an item, the rarest is a seed.
-SEED_SPACING = 4
+# N-grams this many times as common as the item's median are everyday phrases, not seeds. A leaked item's
+# n-grams become common together, so its own copies never make them everyday phrases.
+COMMON = 10
 # Test items handled in one pass over the documents; bounds what is shipped to each task.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -45,14 +46,13 @@ class Items:
         return cls(ids, words, seeds[order], owner[order], (at - w.first[owner])[order])
 
     def with_rare_seeds(self, counts: dict[int, int]) -> Items:
-        """Keep the n-grams that are the rarest of some run of SEED_SPACING neighbours."""
+        """Drop the n-grams that are far more common than the others of their item."""
         count = np.array([counts.get(int(x), 0) for x in self.seeds.view(np.int64)], np.int64)
         keep = np.zeros(len(self.seeds), bool)
-        by_place = np.lexsort((self.place, self.owner))
-        for run in np.split(by_place, np.flatnonzero(np.diff(self.owner[by_place])) + 1):
-            for i in range(max(1, len(run) - SEED_SPACING + 1)) if len(run) else ():
-                near = run[i : i + SEED_SPACING]
-                keep[near[np.lexsort((self.seeds[near], count[near]))[0]]] = True
+        for i in range(len(self.ids)):
+            mine = np.flatnonzero(self.owner == i)
+            if len(mine):
+                keep[mine] = count[mine] <= COMMON * (1 + np.median(count[mine]))
         return Items(self.ids, self.words, self.seeds[keep], self.owner[keep], self.place[keep])
 
 

@@ -34,7 +34,7 @@ def _mod_97(hit: Column) -> Column:
         value = F.when(char.between("0", "9"), F.ascii(char) - 48).otherwise(F.ascii(char) - 55)
         return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-    return F.length(plain).between(15, 34) & (F.aggregate(F.split(turned, "(?!^)"), F.lit(0), step) == 1)
+    return F.length(plain).between(15, 34) & (F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), step) == 1)
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ KINDS = (
     Kind("card", "[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++", lambda hit: _digits_between(hit, 14, 19) & F.call_function("luhn_check", _digits(hit)), 0.8, "card|visa|credit|pay"),
     Kind("phone", "[+][0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda hit: _digits_between(hit, 10, 15), 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", "[A-Z][A-Z][0-9][0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod_97, 0.9, "iban|account|bank"),
-    Kind("local_phone", "[0-9][ .-][0-9]", r"(?<![0-9+(. -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.4, "phone|call|tel|mobile|fax"),
+    Kind("local_phone", "[0-9][ .-][0-9]", r"(?<![0-9+.(-])(?<!\+[0-9] )(?<!\+[0-9]{2} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.4, "phone|call|tel|mobile|fax"),
     Kind("national_id", "[0-9]-[0-9][0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda hit: F.lit(True), 0.4, "ssn|social|security|taxpayer"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
