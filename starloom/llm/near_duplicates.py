@@ -113,10 +113,10 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _prefix_entries(sets: DataFrame) -> DataFrame:
-    """Rows (shingle, set_id, matches, rare): the adaptive prefix of each distinct set.
+    """Rows (shingle, set_id, matches, rare, size): the adaptive prefix of each distinct set.
 
     ``matches`` is how many shared prefix shingles the set asks for, ``rare`` how
-    many of its shingles no other set has.
+    many of its ``size`` shingles no other set has.
     """
 
     def all_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -141,14 +141,15 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
                 cost = costs[base + asked - 1]
                 matches = int(asked[np.argmin(cost + 20 * cost / asked)])
                 kept = shingles[order[rare : base + matches]]
-                out.append((kept, np.full(len(kept), set_id), np.full(len(kept), matches), np.full(len(kept), rare)))
+                out.append((kept, np.full(len(kept), set_id), np.full(len(kept), matches), np.full(len(kept), rare), np.full(len(kept), n)))
             if out:
                 columns = [np.concatenate(c) for c in zip(*out)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0].view(np.int64)), *[pa.array(c.astype(np.int64)) for c in columns[1:]]], ["shingle", "set_id", "matches", "rare"]
+                    [pa.array(columns[0].view(np.int64)), *[pa.array(c.astype(np.int64)) for c in columns[1:]]],
+                    ["shingle", "set_id", "matches", "rare", "size"],
                 )
 
-    return sets.select("set_id", "shingles").mapInArrow(prefix, "shingle long, set_id long, matches long, rare long")
+    return sets.select("set_id", "shingles").mapInArrow(prefix, "shingle long, set_id long, matches long, rare long, size long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -169,60 +170,93 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two shingle sets share at least PERCENT of their union."""
+def _apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many shingles only one of two sets has."""
     out = []
     for x, y in zip(a, b):
         x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
         merged = np.sort(np.concatenate([x, y]), kind="stable")
-        both = int((merged[1:] == merged[:-1]).sum())
-        out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
+        out.append(len(merged) - 2 * int((merged[1:] == merged[:-1]).sum()))
+    return pa.array(out, pa.int64())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+def _near(apart: Column, sizes: Column) -> Column:
+    """Whether sets of these summed sizes reach PERCENT if ``apart`` shingles are in only one of them."""
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * sizes
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds ``apart``, how many shingles only one of the sets a and b has.
 
     While the pairs are few enough to be shipped to every task, only the sets they
     name are moved.
     """
     wanted = checkpointed(pairs)
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"), F.col("n_shingles").alias("n_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"), F.col("n_shingles").alias("n_b"))
-    close = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    linked = F.arrow_udf(_linked, "boolean")
+    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     members = left.join(bounded_broadcast(wanted), "a")
     hubs = right.join(bounded_broadcast(wanted.select("b").distinct()), "b", "left_semi")
-    return members.join(hubs, "b").filter(close).filter(linked("of_a", "of_b")).select("a", "b")
+    return members.join(hubs, "b").select(*pairs.columns, F.arrow_udf(_apart, "long")("of_a", "of_b").alias("apart"))
 
 
 def _enough(pairs: DataFrame) -> DataFrame:
     """Pairs that share as many prefix shingles as the less demanding of the two asks for."""
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("asked").alias("asked"))
-    return counted.filter("shared >= asked").select("a", "b")
+    sides = [c for c in pairs.columns if c not in ("a", "b", "asked")]
+    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("asked").alias("asked"), *[F.first(c).alias(c) for c in sides])
+    return counted.filter("shared >= asked").drop("shared", "asked")
 
 
 def _star_pairs(entries: DataFrame, centre: Column) -> DataFrame:
     """Each shingle's sets paired with one central set of another component."""
-    hub = entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "component", "matches"), centre).alias("hub"))
+    hub = entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "component", "matches", "rare", "size"), centre).alias("hub"))
     met = entries.join(hub, "shingle").filter("component <> hub.component")
+    met = met.filter(100 * F.least("size", "hub.size") >= PERCENT * F.greatest("size", "hub.size"))
     return met.select(
-        F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.least("matches", "hub.matches").alias("asked")
+        F.col("set_id").alias("a"),
+        F.col("hub.set_id").alias("b"),
+        F.least("matches", "hub.matches").alias("asked"),
+        F.col("rare").alias("rare_a"),
+        F.col("hub.rare").alias("rare_b"),
+        F.col("size").alias("size_a"),
+        F.col("hub.size").alias("size_b"),
     )
 
 
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs of sets of different components that share a shingle.
+def _surroundings(measured: DataFrame) -> DataFrame:
+    """Rows (set_id, hub, away, rare, size): each set's distance to the central set that most sets were compared with."""
+    members = measured.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("apart").alias("away"), F.col("rare_a").alias("rare"), F.col("size_a").alias("size"))
+    hubs = measured.groupBy(F.col("b").alias("hub")).agg(F.count("*").alias("met"), F.first("rare_b").alias("rare"), F.first("size_b").alias("size"))
+    own = hubs.select(F.col("hub").alias("set_id"), "hub", F.lit(0).cast("long").alias("away"), "rare", "size")
+    ranked = members.unionByName(own).join(hubs.select("hub", "met"), "hub")
+    chosen = ranked.groupBy("set_id").agg(F.max_by(F.struct("hub", "away", "rare", "size"), F.struct("met", "hub")).alias("chosen"))
+    return checkpointed(chosen.select("set_id", "chosen.*"))
+
 
-    Sets outside a shingle's largest component meet all its sets; those inside
-    need not meet each other, so large groups of copies cost no pairs.
+def _open_pairs(entries: DataFrame, key: str) -> DataFrame:
+    """Pairs of sets of different components that share a key and may be similar enough.
+
+    Sets outside a key's largest component meet all its sets; those inside need
+    not meet each other, so large groups of copies cost no pairs. A pair is ruled
+    out if the shingles that no other set has already keep it too far apart. Two
+    sets compared with the same central set are judged by their distances to it
+    as well: of what sets a set apart from the centre, the other can share all but
+    the shingles of its own.
     """
-    sizes = entries.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    open_entries = entries.join(largest.filter("parts > 1"), "shingle")
-    few = open_entries.filter("component <> main").select("shingle", *[F.col(c).alias(f"few_{c}") for c in ("set_id", "component", "matches")])
-    met = open_entries.join(few, "shingle").filter("component <> few_component AND (component = main OR set_id < few_set_id)")
-    return met.select(F.least("set_id", "few_set_id").alias("a"), F.greatest("set_id", "few_set_id").alias("b"), F.least("matches", "few_matches").alias("asked"))
+    sizes = entries.groupBy(key, "component").count()
+    largest = sizes.groupBy(key).agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+    open_entries = entries.join(largest.filter("parts > 1"), key)
+    few = open_entries.filter("component <> main").select(key, *[F.col(c).alias(f"few_{c}") for c in entries.columns if c != key])
+    both = F.col("size") + F.col("few_size")
+    alike = _near(both - 2 * F.least(F.col("size") - F.col("rare"), F.col("few_size") - F.col("few_rare")), both)
+    if key == "hub":
+        common = F.least(F.col("away") - F.col("rare"), F.col("few_away") - F.col("few_rare"))
+        alike &= _near(F.col("away") + F.col("few_away") - 2 * F.greatest(common, F.lit(0)), both)
+    else:
+        alike &= F.coalesce(F.col("hub") != F.col("few_hub"), F.lit(True))
+    few = bounded_broadcast(few) if key == "hub" else few
+    met = open_entries.join(few, key).filter("component <> few_component AND (component = main OR set_id < few_set_id)").filter(alike)
+    pair = [F.least("set_id", "few_set_id").alias("a"), F.greatest("set_id", "few_set_id").alias("b"), both.alias("sizes")]
+    return met.select(*pair) if key == "hub" else met.select(*pair, F.least("matches", "few_matches").alias("asked"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -245,16 +279,25 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     entries = _stored(_prefix_entries(sets))
     classes = first_rows.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
     links = first_rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    for round_ in range(STAR_ROUNDS + 1):
-        grouped = entries.join(classes, entries.set_id == classes.node, "left").select(
-            *entries.columns, F.coalesce("component", "set_id").alias("component")
-        )
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        placed = rows.join(classes, rows.set_id == classes.node, "left")
+        return placed.select(*[rows[c] for c in rows.columns], F.coalesce("component", "set_id").alias("component"))
+
+    around = None
+    for round_ in range(STAR_ROUNDS):
         centre = F.struct("rare", "set_id") if round_ == 0 else F.struct(F.xxhash64("set_id", F.lit(round_)), "set_id")
-        pairs = _star_pairs(grouped, centre) if round_ < STAR_ROUNDS else _open_pairs(grouped)
-        new = checkpointed(_verified(_enough(pairs), sets))
+        measured = checkpointed(_measured(_enough(_star_pairs(grouped(entries), centre)), sets))
+        around = around or _surroundings(measured)
+        new = measured.filter(_near(F.col("apart"), F.col("size_a") + F.col("size_b"))).select("a", "b")
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = connected(links)
+    apart = _open_pairs(grouped(entries.join(around.select("set_id", "hub"), "set_id", "left")), "shingle")
+    pairs = _enough(apart).unionByName(_open_pairs(grouped(around), "hub"))
+    new = checkpointed(_measured(pairs, sets).filter(_near(F.col("apart"), F.col("sizes"))).select("a", "b"))
+    if not new.isEmpty():
+        classes = connected(links.unionByName(new))
     own = found.select("doc_id", "row_id", "n_shingles", "set_id")
     placed = own.join(classes, own.set_id == classes.node, "left").withColumn("class", F.coalesce("component", "set_id"))
     least = placed.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))

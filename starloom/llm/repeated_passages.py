@@ -9,14 +9,14 @@ between documents.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, count
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +96,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     names = ["bucket", "run", "hashes", "docs", "words", "texts"]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task run again after a loss must name its runs as before.
+        runs = (f"{TaskContext.get().partitionId()}-{i}" for i in count())
         held, texts_held, ids_held, size = [], [], [], 0
         for batch in batches:
             at = 0
@@ -111,19 +113,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 ids_held.append(ids)
                 size += len(w.hashes)
                 if size >= HELD_WORDS:
-                    yield from _deal(held, ids_held, texts_held, bits, names)
+                    yield from _deal(next(runs), held, ids_held, texts_held, bits, names)
                     held, texts_held, ids_held, size = [], [], [], 0
         if held:
-            yield from _deal(held, ids_held, texts_held, bits, names)
+            yield from _deal(next(runs), held, ids_held, texts_held, bits, names)
 
     dealt = rows.mapInArrow(locate, "bucket long, run string, hashes binary, docs binary, words binary, texts binary")
     judged = dealt.groupBy("bucket").applyInArrow(_later_windows, "run string, words binary, texts binary")
     return judged.groupBy("run").applyInArrow(_cut_out, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
-def _deal(held: list, ids: list, texts: list, bits: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _deal(run: str, held: list, ids: list, texts: list, bits: int, names: list[str]) -> Iterator[pa.RecordBatch]:
     """A run's windows by bucket, and its texts in one compressed row that travels with any bucket."""
-    run = uuid.uuid4().hex
     hashes, docs, words = (np.concatenate(x) for x in zip(*held))
     order = np.argsort(hashes)
     edges = np.searchsorted(hashes[order] >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))

@@ -41,7 +41,7 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "en", "s", 0, "clash") for i, t in texts], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_duplicates_by_all_pairs(texts) -> Counter:
     sets = []
     for _, t in texts:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -52,8 +52,26 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             if a and 100 * len(a & b) >= 75 * len(a | b) and label[i] != label[j]:
                 old, new = label[i], label[j]
                 label = [new if x == old else x for x in label]
-    want = Counter((d, len(sets[i]), min(texts[j][0] for j in range(len(texts)) if label[j] == label[i])) for i, (d, _) in enumerate(texts))
-    assert Counter(tuple(r)[:3] for r in near_duplicates.near_duplicate_classes(docs).collect()) == want
+    return Counter((d, len(sets[i]), min(texts[j][0] for j in range(len(texts)) if label[j] == label[i])) for i, (d, _) in enumerate(texts))
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    assert Counter(tuple(r)[:3] for r in near_duplicates.near_duplicate_classes(docs).collect()) == near_duplicates_by_all_pairs(texts)
+
+
+def test_differently_edited_copies_are_grouped_as_by_all_pairs(spark):
+    """Copies with up to nine edits each (invented words): some are linked only through others, some with none."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(400):
+        copy = original.copy()
+        for _ in range(rng.randrange(1, 10)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.choice([0, 1, 1, 9])] = rng.choices(["new", f"x{rng.random()}"], k=1)
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(r)[:3] for r in found.collect()) == near_duplicates_by_all_pairs(rows)
 
 
 def test_repeated_passages_match_all_windows(docs, texts):
