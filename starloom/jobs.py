@@ -23,7 +23,7 @@ from starloom.plans.loader import lookup_for, new_warehouse, pending_period_list
 from starloom.plans.loader import pending_periods as pending_periods_of
 from starloom.plans.star import Star, derive_star, guarded, pending_lines
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import METRIC_COLUMNS, RAW_TRIP_COLUMNS, ZONE_ATTRIBUTES
+from starloom.schema import DROPOFF, METRIC_COLUMNS, PICKUP, RAW_TRIP_COLUMNS, ZONE_ATTRIBUTES
 from starloom.session import new_work_dir
 from starloom.sources import trips as trip_source
 from starloom.sources import zones as zone_source
@@ -228,7 +228,7 @@ def unknown_zone_trips(spark, root) -> DataFrame:
     snaps = zone_snapshots(spark, root)
     periods = trip_source.landed_periods(lines)
     pubs = zone_source.publication_for_periods(periods, snaps)
-    listed = pubs.join(zone_source.clean_zone_lines(snaps), "published_on").select("year", "month", "location_id")
+    listed = pubs.join(zone_source.clean_zone_lines(zone_source.used_publications(snaps, pubs)), "published_on").select("year", "month", "location_id")
     return quality.unknown_zone_trips(cleaning.prepare_trips(lines), listed)
 
 
@@ -257,11 +257,12 @@ def build_fact(spark, root, year=None, month=None, published_on=None, load_time=
     stage = _stage(spark, root, y, m, published_on)
     updated = history.scd2_apply(stage, stored_history(spark, root), t)
     current = facts.current_location_keys(updated)
-    violations = facts.load_violations(period, current)
-    missing = facts.missing_datetime_members(period, dimensions.datetime_dimension(prepared))
-    bad = {k: v for k, v in violations.items() if v} | ({"missing_datetime": missing} if missing else {})
-    if bad:
-        raise ValueError(f"period {y}-{m:02d} cannot be loaded: {bad}")
+    # The calendar holds every timestamp of these lines, so only a missing one has no key.
+    unresolved = facts.with_location_keys(period, current).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in (PICKUP, DROPOFF, "pickup_location_sk", "dropoff_location_sk")]
+    ).first().asDict()
+    if any(unresolved.values()):
+        raise ValueError(f"period {y}-{m:02d} has lines without a key: {unresolved}")
     offsets = facts.file_offsets(_period_prepared(lines, y, m).select("source_file", "source_row"))
     return facts.shape_facts(cleaning.fact_lines(period), y, m, offsets, current)
 

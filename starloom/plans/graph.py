@@ -60,7 +60,8 @@ def zone_flow_rank(prepared: DataFrame, tolerance: float = 1e-11, max_iterations
     zones. Links are trip counts per zone pair combined map-side, so the
     iteration runs over the zone graph (bounded by the square of the zone
     count), never over trips. Lineage is cut by a checkpoint every few steps,
-    where the L1 change is checked against ``tolerance``.
+    where the L1 change is checked against ``tolerance``; ranks that have not
+    settled after ``max_iterations`` are an error.
     """
     links = checkpointed(flow_links(prepared))
     nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
@@ -78,4 +79,6 @@ def zone_flow_rank(prepared: DataFrame, tolerance: float = 1e-11, max_iterations
                 break
         else:
             ranks = nxt.drop("old")
+    else:
+        raise RuntimeError(f"zone ranks still change by more than {tolerance} after {max_iterations} steps")
     return ranks.select(F.col("id").cast("int").alias("location_id"), "rank")

@@ -26,7 +26,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.schema import DROPOFF, FACT_COLUMNS, LEDGER_SCHEMA, PICKUP, ZONE_ATTRIBUTES
 from starloom.session import bounded_broadcast, checkpointed
 from starloom.sources.trips import with_period
-from starloom.sources.zones import clean_zone_lines, publication_for_periods, unknown_filled
+from starloom.sources.zones import clean_zone_lines, publication_for_periods, unknown_filled, used_publications
 
 
 @dataclass
@@ -107,12 +107,18 @@ def observed_members(prepared: DataFrame) -> DataFrame:
     and vendor ids (kind 1) of each period, in one pass and one shuffle of distinct values.
 
     Bounded by periods x (zones + vendors); materialised once, it feeds both
-    the location stage and the vendor dimension.
+    the location stage and the vendor dimension. Lines that would stop a load
+    (no vendor, no location id, payment type outside 0-6) stop it here too.
     """
+    known_payment = F.col("payment_type").isNull() | F.col("payment_type").between(0, 6)
+    loadable = F.col("vendorid").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull() & known_payment
+    vendor = F.when(loadable, F.col("vendorid").cast("int")).otherwise(
+        F.raise_error(F.lit("a line without vendor or location id, or with an unknown payment type, cannot be loaded")).cast("int")
+    )
     kinds = F.array(
         F.struct(F.lit(0).alias("kind"), F.col("pulocationid").cast("int").alias("id")),
         F.struct(F.lit(0).alias("kind"), F.col("dolocationid").cast("int").alias("id")),
-        F.struct(F.lit(1).alias("kind"), F.col("vendorid").cast("int").alias("id")),
+        F.struct(F.lit(1).alias("kind"), vendor.alias("id")),
     )
     return checkpointed(prepared.select("year", "month", F.explode(kinds).alias("m")).select("year", "month", "m.*").distinct())
 
@@ -121,7 +127,7 @@ def location_stages(members: DataFrame, periods: DataFrame, snapshots: DataFrame
     """Per pending period, each observed location with attributes from that period's lookup."""
     observed = members.filter(F.col("kind") == 0).select("year", "month", F.col("id").alias("location_id"))
     pubs = publication_for_periods(periods, snapshots)
-    zones = bounded_broadcast(clean_zone_lines(snapshots))
+    zones = bounded_broadcast(clean_zone_lines(used_publications(snapshots, pubs)))
     staged = (
         # One row per pending period (bounded by the calendar).
         observed.join(F.broadcast(pubs), ["year", "month"], "left")

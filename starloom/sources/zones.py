@@ -94,6 +94,12 @@ def publication_for_periods(periods: DataFrame, snapshots: DataFrame) -> DataFra
     return timeline.filter(F.col("_order") == 1).select("year", "month", "published_on")
 
 
+def used_publications(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the publications that some period uses, so that faults in others stop nothing."""
+    # One row per publication date, bounded by the calendar.
+    return snapshots.join(F.broadcast(chosen.select("published_on").distinct()), "published_on", "left_semi")
+
+
 def default_publication(spark: SparkSession, snapshots: DataFrame, year: int, month: int):
     """Latest publication date on or before the first day of (year, month), or None."""
     row = (

@@ -123,21 +123,34 @@ def test_flow_rank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
-def test_models_report_held_out_quality(spark, small):
-    tip = jobs.tip_propensity_model(spark, small).first()
-    assert 0.5 <= tip["auc"] <= 1.0 and tip["test_rows"] > 0
-    dur = jobs.trip_duration_model(spark, small).first()
-    assert dur["rmse"] < dur["baseline_rmse"]
-
-
-def test_anomaly_scores_cover_every_fact_line(spark, small, facts_pd):
-    scores = jobs.fare_anomaly_scores(spark, small)
-    assert scores.count() == len(facts_pd)
-    assert scores.filter(F.col("anomaly_score") < 0).count() == 0
-
-
-def test_demand_forecast_targets_the_next_month(spark, small):
-    f = jobs.zone_demand_forecast(spark, small)
-    months = {(r["forecast_hour"].year, r["forecast_hour"].month) for r in f.select("forecast_hour").distinct().collect()}
-    assert months == {(2025, 7)}
-    assert f.filter(F.col("expected_pickups") < 0).count() == 0
+def test_models_score_every_held_out_line(spark, small):
+    prepared = jobs.prepared_trips(spark, small)
+    payment = F.when(F.col("source_row") % 5 > 0, F.col("payment_type"))  # some made-up missing payment types
+    zones = spark.createDataFrame([(1, "A")], "location_id int, borough string")
+    tips = models.tip_propensity_model(prepared.withColumn("payment_type", payment), zones).toPandas()
+    rank = tips["tip_probability"].rank()
+    yes = tips["is_tipped"].astype(bool)
+    area = (rank[yes].sum() - yes.sum() * (yes.sum() + 1) / 2) / (yes.sum() * (~yes).sum())
+    assert 0.55 < area <= 1 and tips["tip_probability"].between(0, 1).all()
+    got = jobs.trip_duration_model(spark, small).toPandas()
+    error = got["predicted_minutes"] - got["trip_duration_minutes"]
+    assert (error**2).mean() < got["trip_duration_minutes"].var()
+
+
+def test_a_wrong_fare_alone_in_its_zone_pair_is_flagged(spark, small, facts_pd):
+    pairs = facts_pd.groupby(["ratecodeid", "pulocationid", "dolocationid"])["source_row"].transform("size")
+    line = facts_pd[(pairs == 1) & (facts_pd["ratecodeid"] == 1)].iloc[0]
+    planted = (F.col("source_file") == line["source_file"]) & (F.col("source_row") == int(line["source_row"]))
+    prepared = jobs.prepared_trips(spark, small)
+    wrong = prepared.withColumn("fare_amount", F.when(planted, F.lit(900.0)).otherwise(F.col("fare_amount")))
+    scores = models.fare_anomaly_scores(wrong).toPandas()
+    assert len(scores) == len(facts_pd) and (scores["anomaly_score"] >= 0).all()
+    found = scores[(scores["source_file"] == line["source_file"]) & (scores["source_row"] == line["source_row"])]
+    assert found["is_anomaly"].all() and scores["is_anomaly"].mean() < 0.2
+
+
+def test_demand_forecast_has_every_zone_and_hour_of_the_next_month(spark, small):
+    f = jobs.zone_demand_forecast(spark, small).toPandas()
+    assert {(t.year, t.month) for t in f["forecast_hour"]} == {(2025, 7)}
+    assert (f.groupby("location_id")["forecast_hour"].nunique() == 31 * 24).all() and not f.duplicated(["location_id", "forecast_hour"]).any()
+    assert (f["expected_pickups"] >= 0).all() and f["expected_pickups"].sum() > 0

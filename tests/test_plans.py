@@ -41,3 +41,15 @@ def test_derived_facts_never_shuffle_trip_lines(spark, small):
     plan = plan_text(facts)
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 3
+
+
+def test_build_fact_has_one_row_for_each_fact_line_of_the_period(spark, small):
+    from starloom.operators.cleaning import fact_lines
+    from starloom.sources.trips import with_period
+
+    built = jobs.build_fact(spark, small, 2025, 1).toPandas()
+    lines = with_period(fact_lines(jobs.prepared_trips(spark, small))).filter("year = 2025 AND month = 1").toPandas()
+    assert len(built) == len(lines) > 0 and built["trip_id"].is_unique
+    keys = ["pickup_datetime_id", "dropoff_datetime_id", "pickup_location_sk", "dropoff_location_sk"]
+    assert built[keys].notna().all().all()
+    assert abs(float(built["fare_amount"].sum()) - lines["fare_amount"].sum()) < 0.01 * len(lines)
