@@ -284,11 +284,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         placed = rows.join(classes, rows.set_id == classes.node, "left")
         return placed.select(*[rows[c] for c in rows.columns], F.coalesce("component", "set_id").alias("component"))
 
-    around = None
     for round_ in range(STAR_ROUNDS):
         centre = F.struct("rare", "set_id") if round_ == 0 else F.struct(F.xxhash64("set_id", F.lit(round_)), "set_id")
         measured = checkpointed(_measured(_enough(_star_pairs(grouped(entries), centre)), sets))
-        around = around or _surroundings(measured)
+        if round_ == 0:
+            around = _surroundings(measured)
         new = measured.filter(_near(F.col("apart"), F.col("size_a") + F.col("size_b"))).select("a", "b")
         if not new.isEmpty():
             links = links.unionByName(new)
