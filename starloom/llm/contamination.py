@@ -1,7 +1,9 @@
 """Benchmark passages inside training documents, also when edited.
 
-Rare word n-grams of the test items are seeds. Where a document holds a seed,
-the text around it is aligned with the item by the Smith-Waterman algorithm.
+All word n-grams of the test items are seeds, everyday phrases too: edits may
+leave nothing else of an item. Where a document holds a seed and enough of the
+item's words around it, that text is aligned with the item by the Smith-Waterman
+algorithm.
 """
 
 from __future__ import annotations
@@ -18,9 +20,6 @@ from pyspark.sql import functions as F
 from starloom.llm.words import Words, hash_words, text_chunks
 
 SEED_WORDS = 3
-# N-grams this many times as common as the item's median are everyday phrases, not seeds. A leaked item's
-# n-grams become common together, so its own copies never make them everyday phrases.
-COMMON = 10
 # Test items handled in one pass over the documents; bounds what is shipped to each task.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -45,16 +44,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(ids, words, seeds[order], owner[order], (at - w.first[owner])[order])
 
-    def with_rare_seeds(self, counts: dict[int, int]) -> Items:
-        """Drop the n-grams that are far more common than the others of their item."""
-        count = np.array([counts.get(int(x), 0) for x in self.seeds.view(np.int64)], np.int64)
-        keep = np.zeros(len(self.seeds), bool)
-        for i in range(len(self.ids)):
-            mine = np.flatnonzero(self.owner == i)
-            if len(mine):
-                keep[mine] = count[mine] <= COMMON * (1 + np.median(count[mine]))
-        return Items(self.ids, self.words, self.seeds[keep], self.owner[keep], self.place[keep])
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment of two word sequences: share of the item's full score, and the passage words it spans."""
@@ -104,6 +93,8 @@ def _find(items: Items, w: Words, min_score: float) -> list[list[dict]]:
         groups = np.split(np.array(begins), np.flatnonzero(np.diff(begins) > slack) + 1)
         for near in groups:  # seeds that agree on where the item would begin share an alignment
             a, b = max(w.first[text], near[0] - slack), min(w.first[text + 1], near[-1] + len(item) + slack)
+            if np.isin(item, w.hashes[a:b]).mean() < min_score:  # no alignment scores more than the share of words present
+                continue
             score, start, end = align(item, w.hashes[a:b])
             best = max(best, (score, int(a + start - w.first[text]), int(a + end - w.first[text])))
         if best[0] >= min_score:
@@ -111,23 +102,6 @@ def _find(items: Items, w: Words, min_score: float) -> list[list[dict]]:
     return found
 
 
-def _rare_seeded(docs: DataFrame, items: Items) -> Items:
-    """Count the items' n-grams over all documents and keep the rare ones as seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.seeds) + 1, np.int64)
-        for batch in batches:
-            for texts in text_chunks(batch.column(0)):
-                _, low = _hits(shared.value, hash_words(texts, lower=True))
-                total += np.bincount(low, minlength=len(total))
-        seen = np.flatnonzero(total[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(shared.value.seeds[seen].view(np.int64)), pa.array(total[seen])], ["seed", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return items.with_rare_seeds({r["seed"]: r["n"] for r in counted.collect()})
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``leaks``: the test items that a document contains, with score and the words they span.
 
@@ -144,7 +118,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     leaks = [F.array().cast(kind)]
     for i in range(passes):
         rows = tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().orderBy("item_id", "text").collect()
-        items = _rare_seeded(docs, Items.read([r["item_id"] for r in rows], [r["text"] for r in rows]))
+        items = Items.read([r["item_id"] for r in rows], [r["text"] for r in rows])
         leaks.append(_finder(docs, items, min_score, kind)("text"))
     return docs.withColumn("leaks", F.concat(*leaks))
 

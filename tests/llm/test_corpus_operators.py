@@ -148,6 +148,16 @@ def test_edited_test_items_are_found(spark):
     assert {r["doc_id"] for r in found.filter("size(leaks) > 0").collect()} == {1, 2}
 
 
+def test_an_edited_item_is_found_however_many_documents_hold_it(spark):
+    """Every fifth word replaced, by other invented words in each of 50 documents, and no exact copy."""
+    item = [f"w{i}" for i in range(30)]
+    rows = [(d, " ".join(["before", *(f"x{d}y{i}" if i % 5 == 4 else w for i, w in enumerate(item)), "after"])) for d in range(50)]
+    rows += [(100 + d, f"w0 w1 w2 and {d} other words") for d in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contamination.find_contamination(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.filter("size(leaks) > 0").collect()} == set(range(50))
+
+
 def test_mixing_reaches_target_shares(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")
