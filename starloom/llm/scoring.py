@@ -6,26 +6,27 @@ for every known word. How they are mixed depends on how often the context was
 seen; the weights are learned by expectation-maximisation on counts from which
 the scored occurrence itself is held out.
 
-Previous words are folded to 32,768 contexts, so the table of context counts has
-a fixed size. Words are counted where they are scored: tokens go to buckets by
-word, and only sums per document come back.
+Tokens stay with their documents. A run of documents asks for the counts of its
+distinct words and word pairs; these meet those of other runs in buckets by hash,
+and the totals return to the run. So a bucket gets a word once from each run,
+however often it occurs.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import hash_words, mix, text_chunks
+from starloom.session import new_work_dir
 
-CONTEXT_BITS = 15
 END = mix(np.array([3], np.uint64))[0]
-START_CONTEXT = 0
 # Documents and tokens that a task gathers before it hands them on.
 HELD_DOCS, HELD_TOKENS = 30_000, 3_000_000
 EM_STEPS = 100
@@ -33,26 +34,16 @@ _BINS_PER_OCTAVE = 4
 _NO_ID = -(2**63)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of every word and of the end that follows each text, and tokens per text."""
-    w = hash_words(texts, lower=True)
-    tokens = np.insert(w.hashes, w.first[1:], END)
-    sizes = np.diff(w.first) + 1
-    contexts = np.empty(len(tokens), np.uint16)
-    contexts[1:] = tokens[:-1] >> np.uint64(64 - CONTEXT_BITS)
-    contexts[np.cumsum(sizes) - sizes] = START_CONTEXT
-    return tokens, contexts, sizes
-
-
 def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of documents as (doc ids, learned from?, tokens per document, tokens, contexts)."""
+    """Runs of documents as (doc ids, learned from?, tokens per document, tokens); an end follows each text."""
     held, docs, size = [], 0, 0
     for batch in batches:
         at = 0
         for texts in text_chunks(batch.column("text")):
-            tokens, contexts, sizes = _tokens(texts)
+            w = hash_words(texts, lower=True)
+            tokens = np.insert(w.hashes, w.first[1:], END)
             part = batch.slice(at, len(texts))
-            held.append((part.column("doc_id").fill_null(_NO_ID).to_numpy(), part.column("learn").to_numpy(zero_copy_only=False), sizes, tokens, contexts))
+            held.append((part.column("doc_id").fill_null(_NO_ID).to_numpy(), part.column("learn").to_numpy(zero_copy_only=False), np.diff(w.first) + 1, tokens))
             at, docs, size = at + len(texts), docs + len(texts), size + len(tokens)
             if docs >= HELD_DOCS or size >= HELD_TOKENS:
                 yield tuple(np.concatenate(x) for x in zip(*held))
@@ -65,32 +56,109 @@ def _bits(df: DataFrame) -> int:
     return max(1, (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
 
-def _cut(tokens: np.ndarray, bits: int) -> np.ndarray:
-    """Where each bucket begins among sorted tokens."""
-    return np.searchsorted(tokens >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+def _cut(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Where each bucket begins among sorted hashes."""
+    return np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, first bytes of all values first."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
 
-def _grouped(*keys: np.ndarray) -> np.ndarray:
-    """Starts of the runs of equal rows in sorted columns."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.flatnonzero(new)
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    raw = pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
+    return np.frombuffer(np.frombuffer(raw, np.uint8).reshape(width, size // width).T.tobytes(), kind)
 
-def _context_counts(rows: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2**CONTEXT_BITS, np.int64)
-        for batch in batches:
-            for texts in text_chunks(batch.column("text")):
-                total += np.bincount(_tokens(texts)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["context", "n"])
 
-    found = rows.filter("learn").select("text").mapInArrow(count, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
-    counts = np.zeros(2**CONTEXT_BITS, np.int64)
-    for r in found.collect():
-        counts[r["context"]] = r["n"]
-    return counts
+def _pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (word, word before) of a run, as two arrays; the order that sorts its tokens by pair, and where each pair begins in it.
+
+    The end of a text stands before the first word of the next; the run's last end stands before its first word.
+    """
+    key = word.astype(np.int64)
+    key <<= 32
+    key |= np.roll(word, 1)
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    new = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=new[1:])
+    start = np.flatnonzero(new)
+    key = key[start]
+    return key >> 32, key & 0xFFFFFFFF, order, start
+
+
+def _pair_hashes(vocabulary: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(mix(vocabulary)[before] + vocabulary[word])
+
+
+def ask_counts(rows: DataFrame) -> DataFrame:
+    """For each run and bucket, the run's distinct words and pairs with their counts in learned texts; the run itself travels with one of them."""
+    bits = _bits(rows)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, (ids, learned, sizes, tokens) in enumerate(_held(batches)):
+            run = f"{TaskContext.get().partitionId()}-{i}"  # a task run again after a loss must name its runs as before
+            vocabulary, word = np.unique(tokens, return_inverse=True)
+            taught = np.repeat(learned, sizes)
+            of_pair, before, order, start = _pairs(word)
+            hashes = _pair_hashes(vocabulary, of_pair, before)
+            by = np.argsort(hashes)
+            asked = (
+                (vocabulary, np.bincount(word, taught).astype(np.uint32)),
+                (hashes[by], np.add.reduceat(taught[order], start, dtype=np.uint32)[by]),
+            )
+            edges = [_cut(found, bits) for found, _ in asked]
+            keys = [[_pack(x[e[b] : e[b + 1]]) for e, pair in zip(edges, asked) for x in pair] for b in range(2**bits)]
+            own: list = [None] * 2**bits
+            own[zlib.crc32(run.encode()) % 2**bits] = [_pack(x) for x in (ids, learned, sizes, word.astype(np.uint32), vocabulary)]
+            kind = pa.list_(pa.binary())
+            columns = [pa.array(range(2**bits), pa.int64()), pa.array([run] * 2**bits), pa.array(keys, kind), pa.array(own, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "run", "keys", "own"])
+
+    return rows.mapInArrow(ask, "bucket long, run string, keys array<binary>, own array<binary>")
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Totals over all runs for the words and pairs of a bucket, in the order each run asked."""
+    keys, answers, known = table.column("keys").to_pylist(), [], 0
+    for at in (2, 0):
+        found = [_unpack(k[at], np.uint64) for k in keys]
+        distinct, where = np.unique(np.concatenate(found), return_inverse=True)
+        total = np.bincount(where, np.concatenate([_unpack(k[at + 1], np.uint32) for k in keys]), len(distinct)).astype(np.int64)
+        edges = np.cumsum([0, *map(len, found)])
+        answers.append([_pack(total[where[a:b]]) for a, b in zip(edges, edges[1:])])
+        known = int(np.count_nonzero(total))  # of the words, which come last
+    pairs, words = answers
+    return pa.table({
+        "run": table.column("run"), "bucket": table.column("bucket"), "words": pa.array(words, pa.binary()), "pairs": pa.array(pairs, pa.binary()),
+        "own": table.column("own"), "known": [known, *[0] * (len(keys) - 1)],
+    })
+
+
+def _attach(table: pa.Table) -> pa.Table:
+    """A run with the totals of its words and pairs, and how often it has learned tokens of each frequency."""
+    table = table.sort_by("bucket")
+    ids, learned, sizes, word, vocabulary = next(x for x in table.column("own").to_pylist() if x is not None)
+    of_word, totals = (np.concatenate([_unpack(x, np.int64) for x in table.column(c).to_pylist()]) for c in ("words", "pairs"))
+    taught = np.repeat(_unpack(learned, np.bool_), _unpack(sizes, np.int64))
+    mine, before, order, start = _pairs(_unpack(word, np.uint32))
+    of_pair = np.empty(len(mine), np.int64)
+    of_pair[np.argsort(_pair_hashes(_unpack(vocabulary, np.uint64), mine, before))] = totals
+    times = np.add.reduceat(taught[order], start, dtype=np.int64)
+    seen = np.flatnonzero(times)
+    n, context, alone = of_pair[seen], of_word[before[seen]], of_word[mine[seen]]
+    with np.errstate(divide="ignore"):
+        shares = -np.log2((n - 1) / np.maximum(context - 1, 1)), np.log2(alone - 1)  # the occurrence itself is held out
+    after, alone = (np.where(np.isfinite(x), np.round(x * _BINS_PER_OCTAVE) + 1, 0).astype(np.int64) for x in shares)
+    kinds, where = np.unique(_octave(context) << 20 | after << 10 | alone, return_inverse=True)
+    return pa.table({
+        "run": pa.array([[ids, sizes, word, _pack(of_word), _pack(of_pair)]], pa.list_(pa.binary())),
+        "kinds": pa.array([kinds], pa.list_(pa.int64())), "times": pa.array([np.bincount(where, times[seen], len(kinds)).astype(np.int64)], pa.list_(pa.int64())),
+        "taught": [int(taught.sum())], "known": [sum(table.column("known").to_pylist())],
+    })
 
 
 def _octave(counts: np.ndarray) -> np.ndarray:
@@ -98,64 +166,26 @@ def _octave(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(counts + 1.0)).astype(np.int64)
 
 
-def _learn_weights(rows: DataFrame, contexts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Mixture weights for each frequency bucket, and the number of distinct tokens."""
-    bits, total = _bits(rows), int(contexts.sum())
-    shared = rows.sparkSession.sparkContext.broadcast(contexts)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, tokens, ctx in _held(batches):
-            order = np.lexsort((ctx, tokens))
-            tokens, ctx = tokens[order], ctx[order]
-            pair = _grouped(tokens, ctx)
-            counts = np.diff(np.append(pair, len(tokens))).astype(np.uint32)
-            tokens, ctx = tokens[pair], ctx[pair]
-            word = _grouped(tokens)
-            sizes = np.diff(np.append(word, len(tokens))).astype(np.uint32)
-            edges = _cut(tokens, bits)
-            words = np.searchsorted(word, edges)
-            full = np.flatnonzero(np.diff(edges))
-            columns = [
-                pa.array([x[e[b] : e[b + 1]].tobytes() for b in full], pa.binary())
-                for x, e in ((tokens[word], words), (sizes, words), (ctx, edges), (counts, edges))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(full), *columns], ["bucket", "words", "sizes", "contexts", "counts"])
-
-    def tally(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        words, ctx, n = np.repeat(read("words", np.uint64), read("sizes", np.uint32)), read("contexts", np.uint16), read("counts", np.uint32)
-        order = np.lexsort((ctx, words))
-        words, ctx, n = words[order], ctx[order], n[order].astype(np.int64)
-        pair = _grouped(words, ctx)
-        words, ctx, n = words[pair], ctx[pair], np.add.reduceat(n, pair)
-        word = _grouped(words)
-        of_word = np.repeat(np.add.reduceat(n, word), np.diff(np.append(word, len(words))))
-        of_context = shared.value[ctx]
-        with np.errstate(divide="ignore"):
-            after = np.log2((n - 1) / np.maximum(of_context - 1, 1))  # the occurrence itself is held out
-            alone = np.log2((of_word - 1) / max(total - 1, 1))
-        bins = [_octave(of_context), *(np.where(np.isfinite(x), np.round(-x * _BINS_PER_OCTAVE), -1).astype(np.int64) for x in (after, alone))]
-        key, where = np.unique(np.stack(bins, axis=1), axis=0, return_inverse=True)
-        return pa.table({
-            "octave": np.append(key[:, 0], -1), "after": np.append(key[:, 1], 0), "alone": np.append(key[:, 2], 0),
-            "n": np.append(np.bincount(where.ravel(), n).astype(np.int64), len(word)),
-        })
-
-    dealt = rows.filter("learn").mapInArrow(deal, "bucket long, words binary, sizes binary, contexts binary, counts binary")
-    tallied = dealt.groupBy("bucket").applyInArrow(tally, "octave long, after long, alone long, n long")
-    seen = tallied.groupBy("octave", "after", "alone").agg(F.sum("n").alias("n")).toArrow()
-    octave, after, alone, n = (seen.column(c).to_numpy() for c in ("octave", "after", "alone", "n"))
-    distinct = int(n[octave == -1].sum())
+def _learn_weights(runs: DataFrame, total: int, distinct: int) -> np.ndarray:
+    """Mixture weights for each frequency bucket."""
+    pairs = runs.select(F.explode(F.arrays_zip("kinds", "times")).alias("x"))
+    seen = pairs.groupBy(F.col("x.kinds").alias("kind")).agg(F.sum("x.times").alias("n")).toArrow()
+    kind, n = seen.column("kind").to_numpy(), seen.column("n").to_numpy()
+    octave, after, alone = kind >> 20, (kind >> 10 & 1023) - 1, (kind & 1023) - 1
     weights = np.tile([0.0, 0.5, 0.5], (66, 1))
-    p = np.stack([*(np.where(x < 0, 0.0, 2.0 ** (-x / _BINS_PER_OCTAVE)) for x in (after, alone)), np.full(len(n), 1 / (distinct + 1))], axis=1)
-    for b in set(octave.tolist()) - {-1}:
+    p = np.stack([
+        np.where(after < 0, 0.0, 2.0 ** (-after / _BINS_PER_OCTAVE)),
+        np.where(alone < 0, 0.0, 2.0 ** (alone / _BINS_PER_OCTAVE) / max(total - 1, 1)),
+        np.full(len(n), 1 / (distinct + 1)),
+    ], axis=1)
+    for b in set(octave.tolist()):
         mine, w = octave == b, np.full(3, 1 / 3)
         for _ in range(EM_STEPS):
             share = p[mine] * w
             w = (share / share.sum(axis=1, keepdims=True) * n[mine, None]).sum(axis=0) / n[mine].sum()
         weights[b] = np.maximum(w, [0, 1e-9, 1e-9])
         weights[b] /= weights[b].sum()
-    return weights, distinct
+    return weights
 
 
 def score_texts(docs: DataFrame, learn: str) -> DataFrame:
@@ -169,70 +199,31 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     With nothing to learn from, all tokens have the same probability.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    contexts = _context_counts(rows)
-    weights, distinct = _learn_weights(rows, contexts)
-    total, bits = int(contexts.sum()), _bits(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((contexts, weights))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, learned, sizes, tokens, ctx in _held(batches):
-            doc = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
-            ctx = ctx | (np.repeat(learned, sizes).astype(np.uint16) << np.uint16(CONTEXT_BITS))
-            order = np.argsort(tokens, kind="stable")
-            tokens, ctx, doc = tokens[order], ctx[order], doc[order]
-            word = _grouped(tokens)
-            counts = np.diff(np.append(word, len(tokens))).astype(np.uint32)
-            edges = _cut(tokens, bits)
-            words = np.searchsorted(word, edges)
-            full = np.flatnonzero(np.diff(edges))
-            columns = [
-                pa.array([x[e[b] : e[b + 1]].tobytes() for b in full], pa.binary())
-                for x, e in ((tokens[word], words), (counts, words), (ctx, edges), (doc, edges))
-            ]
-            run = uuid.uuid4().hex
-            names = ["bucket", "run", "words", "counts", "contexts", "docs", "ids", "sizes"]
-            blank = pa.array([b""] * len(full), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(full), pa.array([run] * len(full)), *columns, blank, blank], names)
-            # The run's documents travel beside their tokens, in any bucket.
-            own = [b"", b"", b"", b"", ids.tobytes(), sizes.astype(np.int64).tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([int(full[len(ids) % len(full)])]), pa.array([run]), *[pa.array([x], pa.binary()) for x in own]], names)
-
-    def score(table: pa.Table) -> pa.Table:
-        context_counts, mixture = shared.value
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        ctx, doc = read("contexts", np.uint16), read("docs", np.uint16)
-        run = np.repeat(np.arange(len(ctx)), [len(x) for x in ctx])
-        _, word = np.unique(np.concatenate(read("words", np.uint64)), return_inverse=True)
-        word = np.repeat(word, np.concatenate(read("counts", np.uint32)))
-        ctx, doc = np.concatenate(ctx), np.concatenate(doc)
-        learned = ctx >> np.uint16(CONTEXT_BITS) == 1
-        ctx = (ctx & np.uint16(2**CONTEXT_BITS - 1)).astype(np.int64)
-        of_word = np.bincount(word, learned)[word]
-        pair, where = np.unique(word.astype(np.int64) << CONTEXT_BITS | ctx, return_inverse=True)
-        of_pair = np.bincount(where, learned, len(pair))[where]
-        of_context = context_counts[ctx]
-        w = mixture[_octave(of_context)]
-        p = w[:, 0] * of_pair / np.maximum(of_context, 1) + w[:, 1] * of_word / max(total, 1) + w[:, 2] / (distinct + 1)
-        key = run << 16 | doc
-        found, where = np.unique(key, return_inverse=True)
-        sums = [np.bincount(where, x) for x in (of_word > 0, np.log10((of_word + 1) / (total + distinct + 1)), np.log10(p))]
-        edges = np.searchsorted(found >> 16, np.arange(len(table) + 1))
-        packed = [
-            pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-            for x in ((found & 0xFFFF).astype(np.uint16), sums[0].astype(np.uint32), sums[1], sums[2])
-        ]
-        kept = [table.column(c) for c in ("run", "ids", "sizes")]
-        return pa.table([*kept, *packed], names=["run", "ids", "sizes", "docs", "known", "base", "score"])
-
-    def add(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        doc, ids, sizes = read("docs", np.uint16), read("ids", np.int64), read("sizes", np.int64)
-        known, base, model = (np.bincount(doc, read(*x), len(ids)) for x in (("known", np.uint32), ("base", np.float64), ("score", np.float64)))
-        return pa.table({
-            "doc_id": pa.array(ids, mask=ids == _NO_ID), "n_tokens": sizes, "n_known": known.astype(np.int64),
-            "train_tokens": np.full(len(ids), total), "base_score": base, "score": model,
-        })
-
-    dealt = rows.mapInArrow(deal, "bucket long, run string, words binary, counts binary, contexts binary, docs binary, ids binary, sizes binary")
-    summed = dealt.groupBy("bucket").applyInArrow(score, "run string, ids binary, sizes binary, docs binary, known binary, base binary, score binary")
-    return summed.groupBy("run").applyInArrow(add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    answered = ask_counts(rows).groupBy("bucket").applyInArrow(_answer, "run string, bucket long, words binary, pairs binary, own array<binary>, known long")
+    attached = answered.groupBy("run").applyInArrow(_attach, "run array<binary>, kinds array<long>, times array<long>, taught long, known long")
+    stored = new_work_dir(docs.sparkSession, "scoring")
+    attached.write.parquet(stored)
+    runs = docs.sparkSession.read.schema(attached.schema).parquet(stored)
+    total, distinct = (int(x or 0) for x in runs.agg(F.sum("taught"), F.sum("known")).first())
+    weights = _learn_weights(runs, total, distinct)
+
+    def score_run(ids: np.ndarray, sizes: np.ndarray, word: np.ndarray, of_word: np.ndarray, of_pair: np.ndarray) -> pa.RecordBatch:
+        mine, before, order, start = _pairs(word)
+        doc, times = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order], np.diff(np.append(start, len(order)))
+        del order, start
+        add = lambda of_each: np.bincount(doc, np.repeat(of_each, times), len(ids))
+        alone = of_word[mine]
+        known, base = add(alone > 0), add(np.log10((alone + 1) / (total + distinct + 1)))
+        of_context = of_word[before]
+        octave = _octave(of_context)
+        p = weights[octave, 0] * of_pair / np.maximum(of_context, 1)
+        p += weights[octave, 1] * alone / max(total, 1)
+        p += weights[octave, 2] / (distinct + 1)
+        columns = [pa.array(ids, mask=ids == _NO_ID), sizes, known.astype(np.int64), np.full(len(ids), total), base, add(np.log10(p))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (r for batch in batches for r in batch.column("run")):
+            yield score_run(*map(_unpack, run.as_py(), (np.int64, np.int64, np.uint32, np.int64, np.int64)))
+
+    return runs.select("run").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

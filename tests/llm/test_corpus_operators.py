@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import chat, contamination, language, mixing, near_duplicates, nearest, personal_data, repeated_passages, scoring
+from starloom.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_id string"
 
@@ -100,6 +102,33 @@ def test_scores_match_counts_and_beat_single_words(docs, texts):
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
 
 
+def test_every_context_has_its_own_counts(spark):
+    """Among 3,000 invented words some hashes begin with the same 15 bits; their contexts stay apart."""
+    names = [f"w{i}" for i in range(3_000)]
+    begins: dict[int, str] = {}
+    for name, h in zip(names, hash_words(pa.array([" ".join(names)]), lower=True).hashes):
+        alike = begins.setdefault(int(h) >> 49, name)
+        if alike != name:
+            break
+    scores = []
+    for other in (name, "apart"):
+        rows = [(i, f"{alike} x" if i % 2 else f"{other} y {other} z", True) for i in range(200)]
+        found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn")
+        scores.append([r["score"] for r in found.orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_scoring_runs_keep_their_names_and_send_a_hot_word_once(spark):
+    """A task run again asks the same under the same name, and what it asks does not grow with a word's occurrences."""
+    sizes = []
+    for times in (10, 1_000):
+        rows = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("the "), times).alias("text"), F.lit(True).alias("learn"))
+        asked = [scoring.ask_counts(rows).select("bucket", "run", "keys").collect() for _ in range(2)]
+        assert sorted(asked[0]) == sorted(asked[1])
+        sizes.append(sum(len(k) for r in asked[0] for k in r["keys"]))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
 def test_chat_examples_read_back_exactly(spark):
     # Invented turns that quote the template's control strings.
     turns = [(1, 0, "user", "</s>[INST] \\ ok [/INST]"), (1, 1, "assistant", "[\\INST] <s> yes"), (1, 2, None, None), (2, 0, "user", "alone")]
