@@ -33,9 +33,13 @@ def whole_components(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return vectors.filter(usable).select("vec_id", scaled.alias("whole"))
 
 
-def block_top_k(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, candidates among the vectors that include its k best (with all ties), and their scores."""
+def block_top_k(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, candidates among the vectors that include its k best (with all ties), and their scores.
+
+    ``own`` tells for each query which vectors are its own rows; these are no candidates and set no bounds.
+    """
     n = len(vectors)
+    lowest = -np.inf if vectors.dtype.kind == "f" else np.iinfo(vectors.dtype).min
     positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
     open_queries = np.arange(len(queries))
     order = np.sort(vectors, axis=0)
@@ -48,8 +52,8 @@ def block_top_k(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tu
         seen = up @ np.where(high, vectors, 0).T + down @ np.where(low, vectors, 0).T
         most = seen + up @ np.where(high, 0, order[n - read]).T + down @ np.where(low, 0, order[read - 1]).T
         least = seen + up @ np.where(high, 0, order[0]).T + down @ np.where(low, 0, order[-1]).T
-        bar = np.partition(least, n - k, axis=1)[:, n - k]
-        able = most >= bar[:, None]
+        bar = np.partition(np.where(own[open_queries], lowest, least), n - k, axis=1)[:, n - k]
+        able = (most >= bar[:, None]) & ~own[open_queries]
         done = able.sum(axis=1) <= k * SHORT_LIST
         short |= {int(q): np.flatnonzero(a) for q, a in zip(open_queries[done], able[done])}
         open_queries = open_queries[~done]
@@ -60,9 +64,10 @@ def block_top_k(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tu
         if q in short:
             yield short[q], vectors[short[q]] @ queries[q]
         else:
-            bar = np.partition(rest[q], n - k)[n - k] if n > k else rest[q].min()
-            best = np.flatnonzero(rest[q] >= bar)
-            yield best, rest[q][best]
+            scores = np.where(own[q], lowest, rest[q])
+            bar = np.partition(scores, n - k)[n - k] if n > k else lowest
+            best = np.flatnonzero((scores >= bar) & ~own[q])
+            yield best, scores[best]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -106,9 +111,9 @@ def _scan(vectors: DataFrame, block: pa.Table, k: int) -> DataFrame:
                 largest = int(np.abs(values).max(initial=0)) * int(np.abs(asked).max(initial=0)) * max(size, 1)
                 kind = np.float64 if largest < 2**53 else np.int64  # both exact; matrix products are faster on floats
                 out = []
-                for q, (found, scores) in zip(mine, block_top_k(asked.astype(kind), values.astype(kind), k + 1)):
-                    other = vec_ids[found] != query_ids[q]
-                    found, scores = found[other], scores[other].astype(np.int64)
+                own = query_ids[mine][:, None] == vec_ids
+                for q, (found, scores) in zip(mine, block_top_k(asked.astype(kind), values.astype(kind), own, k)):
+                    scores = scores.astype(np.int64)
                     first = np.lexsort((vec_ids[found], -scores))[:k]
                     out.append((np.full(len(first), q), np.full(len(first), query_ids[q]), vec_ids[found][first], scores[first]))
                 columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)]

@@ -170,6 +170,17 @@ def test_top_k_equals_all_inner_products(spark):
     assert found == sorted(want)
 
 
+@pytest.mark.parametrize("others", [40, 400])
+def test_repeated_rows_of_a_query_take_no_places(spark, others):
+    """The query's own row stands ten times in one block, above all its neighbours."""
+    rng = random.Random(4)
+    rows = [(0, [90] * 8)] * 10 + [(i, [rng.randint(-50, 50) for _ in range(8)]) for i in range(1, others)]
+    vectors = spark.createDataFrame(rows, "vec_id long, whole array<long>").coalesce(1)
+    found = nearest.top_k(vectors, spark.createDataFrame(rows[:1], vectors.schema), 5).orderBy("rank").collect()
+    best = sorted((-90 * sum(a), i) for i, a in rows[10:])[:5]
+    assert [(-r["score"], r["vec_id"]) for r in found] == best
+
+
 def test_edited_test_items_are_found(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
     rows = [(1, f"before {item} after"), (2, "x " + item.replace("four", "4").replace("ten", "") + " y"), (3, "one two three and nothing else"), (4, None)]
