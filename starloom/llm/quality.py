@@ -134,19 +134,19 @@ def _paths(node, tests: tuple = ()) -> set[tuple]:
 
 
 def fit_rules(measured: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 3, penalty: float = 0.002) -> RuleModel:
-    """Fit the rule ensemble on rows with ``statistics`` and a ``quality`` of 0 or 1.
+    """Fit the rule ensemble on rows with ``doc_id``, ``statistics`` and a ``quality`` of 0 or 1.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the statistics.
+    At most about ``max_rows`` rows are used, chosen by a hash of the id, so that copies of a text are chosen one by one.
     Rows without quality are ignored; if only one of the two values occurs, or
     none, the model has no rules and its score is the smoothed share of ones.
     """
-    rows = measured.filter(F.col("quality").isin(0, 1)).select("statistics", F.col("quality").cast("double").alias("label"))
+    rows = measured.filter(F.col("quality").isin(0, 1)).select("doc_id", "statistics", F.col("quality").cast("double").alias("label"))
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     good, bad = sizes.get(1.0, 0), sizes.get(0.0, 0)
     prior = math.log((good + 1) / (bad + 1))
     if not good or not bad:
         return RuleModel(prior, ())
-    place = F.pmod(F.xxhash64("statistics"), F.lit(1_000_003)) / 1_000_003.0
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     sample = rows.filter(place < max_rows / (good + bad)).withColumn("features", array_to_vector("statistics")).persist()
     try:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11, featureSubsetStrategy="onethird").fit(sample)

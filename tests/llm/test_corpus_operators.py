@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import chat, contamination, language, mixing, near_duplicates, nearest, personal_data, repeated_passages, scoring
+from starloom.llm import chat, contamination, language, mixing, near_duplicates, nearest, personal_data, quality, repeated_passages, scoring
 from starloom.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_id string"
@@ -205,6 +205,22 @@ def test_mixing_reaches_target_shares(spark):
     assert all(abs(n - 10_000) < 500 for n in sizes.values())
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    """A third of the labelled rows have the same statistics; the sample keeps its size and their share."""
+    sizes = []
+
+    class Forest(quality.RandomForestClassifier):
+        def fit(self, sample):
+            sizes.append((sample.count(), sample.filter("statistics[0] = -1").count()))
+            return super().fit(sample)
+
+    monkeypatch.setattr(quality, "RandomForestClassifier", Forest)
+    value = F.when(F.col("id") % 3 == 0, -1.0).otherwise(F.col("id").cast("double"))
+    rows = spark.range(6_000).select(F.col("id").alias("doc_id"), F.array(value, value).alias("statistics"), (F.col("id") % 2).alias("quality"))
+    quality.fit_rules(rows, max_rows=1_500, trees=2)
+    assert abs(sizes[0][0] - 1_500) < 200 and abs(sizes[0][1] - 500) < 120
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     syllables = {"aa": ["ba", "ke", "lo"], "bb": ["zu", "ri", "mi"]}  # two invented languages
