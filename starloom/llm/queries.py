@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import contamination, language, mixing, near_duplicates, nearest, personal_data, quality, repeated_passages, scoring
+from starloom.llm import alignment, contamination, language, mixing, near_duplicates, nearest, personal_data, phrases, quality, repeated_passages, scoring, whitening
 from starloom.session import checkpointed
 
 
@@ -80,3 +80,30 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, as counts and a digest."""
     kept = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document; their files are in the folder that TOKENIZER_DIR names."""
+    found = alignment.align_tokenizers(table(spark, folder, "documents"), alignment.TokenizerFiles.from_folder())
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrase fingerprint of every document, and how far it tells an edited copy from the next document."""
+    found = phrases.compare_with_next(table(spark, folder, "documents"))
+    return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding vector along the components of all vectors, one row per component; deviation is null where it doesn't fit a long."""
+    vectors = whitening.whole_vectors(table(spark, folder, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    if model is None or not len(model.values):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.values])
+    error = F.lit(whitening.identity_error(vectors, model))
+    rows = whitening.whitened(vectors, model).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), error.alias("identity_error"),
+    )
