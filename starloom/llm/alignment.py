@@ -17,7 +17,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starloom.llm.words import text_chunks
 from starloom.session import new_work_dir
 
 # Token ids take 20 bits of a pair's key; a document's place in its run takes 14.
 ID_BITS, PLACE_BITS = 20, 14
 # Documents and words that a task gathers before it writes their bitmaps.
 HELD_DOCS, HELD_WORDS = 2**PLACE_BITS, 1_000_000
+PART_DOCS = 2**12
 # Distinct words whose tokens a task remembers from run to run.
 KNOWN_WORDS = 200_000
+# New words that are encoded together.
+WORDS_AT_ONCE = 5_000
 # No token of either tokenizer reaches over a single space between two other characters.
 _WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
 
@@ -70,8 +74,8 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def _load(files: TokenizerFiles) -> tuple[Tokenizer, SentencePieceProcessor, list[int], list[int], list[bytes], list[bytes]]:
-    """Both tokenizers, with the bytes and the byte length of each of their tokens."""
+def _load(files: TokenizerFiles) -> tuple[Tokenizer, SentencePieceProcessor, list[bytes], list[bytes]]:
+    """Both tokenizers, with the bytes of each of their tokens."""
     a, b = Tokenizer.from_str(files.byte_bpe), SentencePieceProcessor(model_proto=files.pieces)
     a.encode_special_tokens = True  # their strings in a text are ordinary text
     letters, special = _byte_letters(), {i: t.content for i, t in a.get_added_tokens_decoder().items()}
@@ -79,7 +83,7 @@ def _load(files: TokenizerFiles) -> tuple[Tokenizer, SentencePieceProcessor, lis
     for token, i in a.get_vocab().items():
         of_a[i] = token.encode() if i in special else bytes(letters[c] for c in token)
     of_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
-    return a, b, [len(x) for x in of_a], [len(x) for x in of_b], of_a, of_b
+    return a, b, of_a, of_b
 
 
 class _Words:
@@ -87,58 +91,77 @@ class _Words:
 
     A word is a space with all up to the next single space between two other
     characters. A text's tokens are those of its words in turn, so each distinct
-    word is encoded once.
+    word is encoded once, many of them joined to one text.
     """
 
     def __init__(self, files: TokenizerFiles) -> None:
-        self.a, self.b, self.size_a, self.size_b, self.bytes_a, self.bytes_b = _load(files)
+        self.a, self.b, self.bytes_a, self.bytes_b = _load(files)
+        self.sizes = [np.array([len(x) for x in side], np.int64) for side in (self.bytes_a, self.bytes_b)]
         self.code: dict[str, int] = {}
         self.groups: list[str | None] = []
         self.counts = array("q")  # tokens of A, of B, groups and links of each word
-        self.first, self.pairs, self.times = array("q", [0]), array("q"), array("q")
+        self.first, self.pairs = array("q", [0]), array("q")
 
     def learn(self, words: list[str]) -> None:
-        for word, b in zip(words, self.b.encode([w[1:] for w in words], num_threads=1)):
-            self.code[word] = len(self.groups)
-            self._align(word, self.a.encode(word, add_special_tokens=False).ids, b)
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> None:
-        whole = word.encode()
-        if b"".join([self.bytes_a[i] for i in a]) != whole or b"".join([self.bytes_b[i] for i in b]) != whole:
-            self.groups.append(None)
-            self.counts.extend((0, 0, 0, 0))
-            self.first.append(len(self.pairs))
+        """Encode new words and align their tokens; a word that either tokenizer does not give back gets no groups."""
+        if len(words) > 1 and any(w[-1].isspace() for w in words):
+            for some in ([w for w in words if not w[-1].isspace()], *[[w] for w in words if w[-1].isspace()]):
+                self.learn(some)
             return
-        ends_a, ends_b = list(accumulate([self.size_a[i] for i in a])), list(accumulate([self.size_b[i] for i in b]))
-        found, links, at_a, at_b = [], {}, 0, 0
-        for end in sorted(set(ends_a).intersection(ends_b)):
-            to_a, to_b = ends_a.index(end, at_a) + 1, ends_b.index(end, at_b) + 1
-            for i in a[at_a:to_a]:
-                for j in b[at_b:to_b]:
-                    links[i << ID_BITS | j] = links.get(i << ID_BITS | j, 0) + 1
-            found.append(f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
-            at_a, at_b = to_a, to_b
-        self.groups.append(";".join(found))
-        self.counts.extend((len(a), len(b), len(found), sum(links.values())))
-        self.pairs.extend(links)
-        self.times.extend(links.values())
-        self.first.append(len(self.pairs))
-
-    def codes(self, text: str | None) -> list[int]:
-        """The words of a text by number; none if either tokenizer does not give back the text's bytes."""
-        if not text:
-            return []
-        words = _WORD_EDGE.split(f" {text}")
-        new = [w for w in dict.fromkeys(words) if w not in self.code]
-        if new:
-            self.learn(new)
-        codes = [self.code[w] for w in words]
-        if any(self.groups[c] is None for c in set(codes)):
-            whole = f" {text}"
-            if whole not in self.code:
-                self.learn([whole])
-            return [self.code[whole]] if self.groups[self.code[whole]] is not None else []
-        return codes
+        if not words:
+            return
+        text = "".join(words)
+        a, b = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:], num_threads=1)
+        whole = text.encode()
+        if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
+            self._align(words, np.array(a), np.array(b))
+        elif len(words) > 1:
+            self.learn(words[: len(words) // 2])
+            self.learn(words[len(words) // 2 :])
+        else:
+            self._keep(words, [None], np.zeros((1, 4), np.int64), np.empty(0, np.int64))
+
+    def _align(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        ends_a, ends_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        of_a, of_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
+        last = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words]))
+        of_group = np.searchsorted(last, np.arange(len(ends)))
+        n_a, n_b = np.bincount(of_a), np.bincount(of_b)
+        width = n_b[of_a]
+        partner = np.repeat((np.cumsum(n_b) - n_b)[of_a] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        per_word = [np.bincount(of_group, n, len(words)).astype(np.int64) for n in (n_a, n_b, np.ones(len(ends)), n_a * n_b)]
+        # Each token's number, then what follows it: a comma within a side, a bar between sides, a semicolon between groups.
+        after_a = np.where(np.diff(of_a, append=-1) != 0, "|", ",")
+        after_b = np.where(np.diff(of_b, append=-1) != 0, ";", ",")
+        after_b[np.cumsum(n_b)[last] - 1] = "\n"
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        written = np.empty((len(order), 2), object)
+        written[:, 0] = list(map(str, np.concatenate([a, b])[order].tolist()))
+        written[:, 1] = np.concatenate([after_a, after_b])[order]
+        self._keep(words, "".join(written.ravel().tolist()).split("\n")[:-1], np.stack(per_word, axis=1), np.repeat(a, width) << ID_BITS | b[partner])
+
+    def _keep(self, words: list[str], groups: list[str | None], counts: np.ndarray, pairs: np.ndarray) -> None:
+        self.code.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups.extend(groups)
+        self.first.frombytes((len(self.pairs) + counts[:, 3].cumsum()).tobytes())
+        self.counts.frombytes(counts.tobytes())
+        self.pairs.frombytes(pairs.tobytes())
+
+    def texts(self, texts: list[str | None]) -> Iterator[list[int]]:
+        """The words of each text by number; none if either tokenizer does not give back the text's bytes."""
+        split = [_WORD_EDGE.split(f" {t}") if t else [] for t in texts]
+        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.code]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[i : i + WORDS_AT_ONCE])
+        for text, words in zip(texts, split):
+            codes = [self.code[w] for w in words]
+            if any(self.groups[c] is None for c in set(codes)):
+                if f" {text}" not in self.code:
+                    self.learn([f" {text}"])
+                codes = [self.code[f" {text}"]]
+                codes = codes if self.groups[codes[0]] is not None else []
+            yield codes
 
 
 def _bitmaps(owner: np.ndarray, place: np.ndarray, owners: int, places: int) -> pa.Array:
@@ -175,12 +198,12 @@ def _members(bitmaps: list[bytes], places: int) -> Iterator[tuple[np.ndarray, np
 
 def _pair_places(codes: np.ndarray, places: np.ndarray, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pair and each document that holds it, in this order: pair, place of the document, and links."""
-    first, pairs, times = (np.array(x, np.int64) for x in (words.first, words.pairs, words.times))
+    first, pairs = (np.frombuffer(x, np.int64) for x in (words.first, words.pairs))
     key, n = np.unique(places << 32 | codes, return_counts=True)
     place, code = key >> 32, key & 0xFFFFFFFF
     width = first[code + 1] - first[code]
     at = np.repeat(first[code] - np.cumsum(width) + width, width) + np.arange(width.sum())
-    key, links = pairs[at] << PLACE_BITS | np.repeat(place, width), times[at] * np.repeat(n, width)
+    key, links = pairs[at] << PLACE_BITS | np.repeat(place, width), np.repeat(n, width)
     order = np.argsort(key)
     key, links = key[order], links[order]
     new = np.flatnonzero(np.diff(key, prepend=-1))
@@ -188,16 +211,14 @@ def _pair_places(codes: np.ndarray, places: np.ndarray, words: _Words) -> tuple[
     return key >> PLACE_BITS, key & (2**PLACE_BITS - 1), np.add.reduceat(links, new) if len(new) else links
 
 
-def _run_rows(run: str, ids: list, found: list[list[int]], words: _Words, whole_groups: bool) -> Iterator[pa.RecordBatch]:
+def _run_rows(run: str, ids: list, found: list[np.ndarray], groups: list[str], words: _Words) -> Iterator[pa.RecordBatch]:
     """The documents of a run, then a row for each bitmap: plane -1 has the documents that hold a pair, plane k those with digit k in their further links."""
     schema = pa.schema([("run", pa.string()), ("pair", pa.int64()), ("plane", pa.int32()), ("n", pa.int64()), ("bitmap", pa.binary()), ("document", pa.struct([
         ("place", pa.int32()), ("doc_id", pa.int64()), *[(c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")], ("groups", pa.string())]))])
     sizes = np.array([len(x) for x in found])
-    codes, places = np.concatenate([np.array(x, np.int64) for x in found]), np.repeat(np.arange(len(found)), sizes)
+    codes, places = np.concatenate(found).astype(np.int64), np.repeat(np.arange(len(found)), sizes)
     counts = np.array(words.counts, np.int64).reshape(-1, 4)[codes]
     sums = [np.bincount(places, counts[:, i], len(found)).astype(np.int64) for i in range(4)]
-    texts = (";".join([words.groups[c] for c in x]) for x in found)
-    groups = [t if whole_groups or not t else hashlib.sha256(t.encode()).hexdigest() for t in texts]
     columns = [pa.array(np.arange(len(found)), pa.int32()), pa.array(ids, pa.int64()), *map(pa.array, sums), pa.array(groups, pa.string())]
 
     def batch(rows: int, /, **filled: pa.Array) -> pa.RecordBatch:
@@ -216,26 +237,36 @@ def _run_rows(run: str, ids: list, found: list[list[int]], words: _Words, whole_
             yield batch(len(some), pair=pa.array(some), plane=pa.array(np.full(len(some), plane, np.int32)), n=pa.array(n[i : i + 50_000]), bitmap=maps)
 
 
+def _parts(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Documents that are encoded together, at most so many."""
+    at = 0
+    for texts in text_chunks(batch.column("text")):
+        for i in range(0, len(texts), most):
+            yield batch.slice(at + i, min(most, len(texts) - i))
+        at += len(texts)
+
+
 def index_links(docs: DataFrame, files: TokenizerFiles, whole_groups: bool = False) -> DataFrame:
     """Rows of documents and bitmaps for every run of documents, stored in the session's shared folder."""
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, runs = _Words(shared.value), 0
-        ids, found, size = [], [], 0
+        ids, found, groups, size = [], [], [], 0
         name = lambda: f"{TaskContext.get().partitionId()}-{runs}"  # the same when a lost task runs again
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                codes = words.codes(text.as_py())
-                ids.append(doc_id)
-                found.append(codes)
+        for part in (part for batch in batches for part in _parts(batch, PART_DOCS)):
+            if ids and (size >= HELD_WORDS or len(ids) + len(part) > HELD_DOCS):
+                yield from _run_rows(name(), ids, found, groups, words)
+                ids, found, groups, size, runs = [], [], [], 0, runs + 1
+                words = _Words(shared.value) if len(words.code) > KNOWN_WORDS else words
+            ids.extend(part.column("doc_id").to_pylist())
+            for codes in words.texts(part.column("text").to_pylist()):
+                text = ";".join([words.groups[c] for c in codes])
+                found.append(np.array(codes, np.int32))
+                groups.append(text if whole_groups or not text else hashlib.sha256(text.encode()).hexdigest())
                 size += len(codes)
-                if len(ids) >= HELD_DOCS or size >= HELD_WORDS:
-                    yield from _run_rows(name(), ids, found, words, whole_groups)
-                    ids, found, size, runs = [], [], 0, runs + 1
-                    words = _Words(shared.value) if len(words.code) > KNOWN_WORDS else words
         if ids:
-            yield from _run_rows(name(), ids, found, words, whole_groups)
+            yield from _run_rows(name(), ids, found, groups, words)
 
     path = new_work_dir(docs.sparkSession, "token-links")
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _ROWS)

@@ -65,11 +65,12 @@ def files():
     return alignment.TokenizerFiles.from_folder()
 
 
-@pytest.mark.parametrize("held", [alignment.HELD_WORDS, 40])
+@pytest.mark.parametrize("held", [10_000, 20])
 def test_alignment_matches_whole_texts(spark, files, monkeypatch, held):
     """Also with many short runs, whose bitmaps must add up."""
     monkeypatch.setattr(alignment, "HELD_WORDS", held)
-    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, run string, pair string")
+    monkeypatch.setattr(alignment, "PART_DOCS", min(held, 2))
+    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, run string, pair string").coalesce(2)
     want = {i: row for i, row in enumerate(plain(TEXTS))}
     assert {r[0]: tuple(r)[1:] for r in alignment.align_tokenizers(docs, files, whole_groups=True).collect()} == want
     digests = {r["doc_id"]: r["groups"] for r in alignment.align_tokenizers(docs, files).collect()}
