@@ -28,7 +28,7 @@ from starloom.session import new_work_dir
 
 END = mix(np.array([3], np.uint64))[0]
 # Documents and tokens that a task gathers before it hands them on.
-HELD_DOCS, HELD_TOKENS = 30_000, 3_000_000
+HELD_DOCS, HELD_TOKENS = 30_000, 1_500_000
 EM_STEPS = 100
 _BINS_PER_OCTAVE = 4
 _NO_ID = -(2**63)
@@ -53,7 +53,8 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]
 
 
 def _bits(df: DataFrame) -> int:
-    return max(1, (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    """Bits for bucket numbers: at least four buckets for each shuffle partition, so that one is small against a task's memory."""
+    return (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
 
 def _cut(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -111,11 +112,12 @@ def ask_counts(rows: DataFrame) -> DataFrame:
                 (hashes[by], np.add.reduceat(taught[order], start, dtype=np.uint32)[by]),
             )
             edges = [_cut(found, bits) for found, _ in asked]
-            keys = [[_pack(x[e[b] : e[b + 1]]) for e, pair in zip(edges, asked) for x in pair] for b in range(2**bits)]
-            own: list = [None] * 2**bits
-            own[zlib.crc32(run.encode()) % 2**bits] = [_pack(x) for x in (ids, learned, sizes, word.astype(np.uint32), vocabulary)]
+            home = zlib.crc32(run.encode()) % 2**bits
+            full = sorted({home, *np.flatnonzero(np.diff(edges[0]) + np.diff(edges[1])).tolist()})
+            keys = [[_pack(x[e[b] : e[b + 1]]) for e, pair in zip(edges, asked) for x in pair] for b in full]
+            own = [[_pack(x) for x in (ids, learned, sizes, word.astype(np.uint32), vocabulary)] if b == home else None for b in full]
             kind = pa.list_(pa.binary())
-            columns = [pa.array(range(2**bits), pa.int64()), pa.array([run] * 2**bits), pa.array(keys, kind), pa.array(own, kind)]
+            columns = [pa.array(full, pa.int64()), pa.array([run] * len(full)), pa.array(keys, kind), pa.array(own, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "run", "keys", "own"])
 
     return rows.mapInArrow(ask, "bucket long, run string, keys array<binary>, own array<binary>")
