@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from starloom.session import bounded_broadcast, checkpointed, new_work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+# Text bytes for each shingle of a first prefix, which holds about a third of a text's shingles.
+BYTES_PER_PREFIX_SHINGLE = 19
 # A prefix may grow to ask for at most this many shared shingles.
 MOST_MATCHES = 16
 # Rounds that link large groups through central sets before the remaining pairs are compared.
@@ -77,7 +80,8 @@ def _sets(docs: DataFrame) -> DataFrame:
             place = np.arange(len(shingles)) - np.repeat(first[:-1], n)
             yield shingles[place < np.repeat(_missing(n) + _first_prefix(n), n)]
 
-    shared = docs.sparkSession.sparkContext.broadcast(recurring_flags(docs.select("text"), prefixes))
+    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = docs.sparkSession.sparkContext.broadcast(recurring_flags(docs.select("text"), prefixes, letters // BYTES_PER_PREFIX_SHINGLE))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,18 +106,22 @@ def _sets(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", row_id().alias("row_id"))
     found = rows.mapInArrow(measure, f"doc_id {kind}, row_id long, n_shingles long, set_id long, shingles binary")
-    return _stored(found.withColumn("row", F.monotonically_increasing_id()))
+    return _stored(found.withColumn("row", F.monotonically_increasing_id()), shared)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Write a large intermediate table to the shared folder and read it back, so later steps read only their columns."""
+def _stored(df: DataFrame, used: Broadcast) -> DataFrame:
+    """Write a large intermediate table to the shared folder and read it back, so later steps read only their columns.
+
+    The broadcast that only this table needed is released.
+    """
     path = new_work_dir(df.sparkSession, "near-duplicates")
     df.write.parquet(path)
+    used.destroy()
     return df.sparkSession.read.parquet(path)
 
 
 def _prefix_entries(sets: DataFrame) -> DataFrame:
-    """Rows (shingle, set_id, matches, rare, size): the adaptive prefix of each distinct set.
+    """Stored rows (shingle, set_id, matches, rare, size): the adaptive prefix of each distinct set.
 
     ``matches`` is how many shared prefix shingles the set asks for, ``rare`` how
     many of its ``size`` shingles no other set has.
@@ -123,7 +131,8 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
         for x in batch.column(0):
             yield np.frombuffer(x.as_py(), np.uint64)
 
-    shared = sets.sparkSession.sparkContext.broadcast(recurring_counts(sets.select("shingles"), all_shingles))
+    expected = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = sets.sparkSession.sparkContext.broadcast(recurring_counts(sets.select("shingles"), all_shingles, expected))
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +158,7 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
                     ["shingle", "set_id", "matches", "rare", "size"],
                 )
 
-    return sets.select("set_id", "shingles").mapInArrow(prefix, "shingle long, set_id long, matches long, rare long, size long")
+    return _stored(sets.select("set_id", "shingles").mapInArrow(prefix, "shingle long, set_id long, matches long, rare long, size long"), shared)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -276,7 +285,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     candidates = found.filter("shingles IS NOT NULL")
     first_rows = checkpointed(candidates.groupBy("set_id").agg(F.min("row").alias("row")))
     sets = candidates.join(bounded_broadcast(first_rows.select("row")), "row", "left_semi").select("set_id", "n_shingles", "shingles")
-    entries = _stored(_prefix_entries(sets))
+    entries = _prefix_entries(sets)
     classes = first_rows.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
     links = first_rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
 

@@ -1,4 +1,4 @@
-"""How many documents hold each hash, for hashes that recur, in a table of fixed size.
+"""How many documents hold each hash, for hashes that recur, in a table of bounded size.
 
 Tasks count their own hashes first, so a hash that a third of all documents hold
 reaches the shuffle once per task. Hashes are dealt to buckets by their highest
@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# A table has 2**25 one-byte counters, or as many bytes of single bits (32 MB), whatever the size of the input.
+# A table has at most 2**25 one-byte counters, or as many bytes of single bits (32 MB); fewer for a small input.
 TABLE_BITS = 25
+# Counters or bits for each hash expected, so that few hashes share one.
+ROOM = 8
 FLAG_BITS = TABLE_BITS + 3
 # Hashes a task holds before it hands on its counts.
 HELD_HASHES = 2_000_000
@@ -26,21 +28,26 @@ def bucket_bits(df: DataFrame) -> int:
     return min(max(4, (4 * partitions - 1).bit_length()), TABLE_BITS - 4)
 
 
-def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """One bit for each value of a hash's highest FLAG_BITS bits: whether such a hash occurs in two documents.
+def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int | None = None) -> np.ndarray:
+    """One bit for each value of a hash's highest bits: whether such a hash occurs in two documents.
 
-    ``hashes`` yields the distinct hashes of each document of a batch, joined in arrays.
+    ``hashes`` yields the distinct hashes of each document of a batch, joined in arrays;
+    ``expected`` is about how many there are, and without it the table has its full size.
     """
-    return _table(df, hashes, flags=True)
+    return _table(df, hashes, _wide(expected, FLAG_BITS), flags=True)
 
 
-def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int | None = None) -> np.ndarray:
     """Like recurring_flags, with counters: 0 if no hash recurs, else the highest count among the hashes, up to 255."""
-    return _table(df, hashes, flags=False)
+    return _table(df, hashes, _wide(expected, TABLE_BITS), flags=False)
 
 
-def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], flags: bool) -> np.ndarray:
-    bits = bucket_bits(df)
+def _wide(expected: int | None, most: int) -> int:
+    return most if expected is None else min(max((ROOM * expected).bit_length(), 16), most)
+
+
+def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], wide: int, flags: bool) -> np.ndarray:
+    bits = min(bucket_bits(df), wide - 4)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -71,7 +78,6 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         totals = np.add.reduceat(counts, starts)
         again = totals > 1
-        wide = FLAG_BITS if flags else TABLE_BITS
         slot = (found[starts][again] >> np.uint64(64 - wide)).astype(np.int64) & (2 ** (wide - bits) - 1)
         counters = np.zeros(2 ** (wide - bits), np.uint8)
         np.maximum.at(counters, slot, np.minimum(totals[again], 255).astype(np.uint8))
@@ -79,7 +85,7 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
         return pa.table({"bucket": table.column("bucket").slice(0, 1), "counters": pa.array([counters.tobytes()], pa.binary())})
 
     merged = df.mapInArrow(count, "bucket int, payload binary").groupBy("bucket").applyInArrow(merge, "bucket int, counters binary")
-    result = np.zeros((2**bits, 2 ** (TABLE_BITS - bits)), np.uint8)
+    result = np.zeros((2**bits, 2 ** (wide - bits - (3 if flags else 0))), np.uint8)
     for row in merged.toLocalIterator():
         result[row["bucket"]] = np.frombuffer(row["counters"], np.uint8)
     return result.ravel()
@@ -87,9 +93,9 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
 
 def recurs(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may occur in two documents; never False for one that does."""
-    at = (hashes >> np.uint64(64 - FLAG_BITS)).astype(np.int64)
+    at = (hashes >> np.uint64(64 - (8 * len(flags) - 1).bit_length())).astype(np.int64)
     return (flags[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
 
 
 def look_up(counters: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return counters[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
+    return counters[(hashes >> np.uint64(64 - (len(counters) - 1).bit_length())).astype(np.int64)]
