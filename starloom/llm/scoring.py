@@ -28,7 +28,7 @@ from starloom.session import new_work_dir
 
 END = mix(np.array([3], np.uint64))[0]
 # Documents and tokens that a task gathers before it hands them on.
-HELD_DOCS, HELD_TOKENS = 30_000, 1_500_000
+HELD_DOCS, HELD_TOKENS = 30_000, 1_000_000
 EM_STEPS = 100
 _BINS_PER_OCTAVE = 4
 _NO_ID = -(2**63)
@@ -92,7 +92,8 @@ def _pairs(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _pair_hashes(vocabulary: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(mix(vocabulary)[before] + vocabulary[word])
+    """56-bit hashes of word pairs: the lowest byte is zero, so it takes no room when packed."""
+    return mix(mix(vocabulary)[before] + vocabulary[word]) & np.uint64(2**64 - 256)
 
 
 def ask_counts(rows: DataFrame) -> DataFrame:
