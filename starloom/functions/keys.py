@@ -29,6 +29,12 @@ def datetime_id(ts: Column) -> Column:
     return (since_epoch * F.lit(1_000_000)).cast("long")
 
 
+def full_datetime(datetime_id_: Column) -> Column:
+    """The timestamp that a calendar key stands for."""
+    seconds = (datetime_id_.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def location_sk(location_id: Column, ordinal: Column) -> Column:
     """Key of the ordinal-th version (1-based) of a location."""
     return location_id.cast("long") * F.lit(LOCATION_SK_BASE) + ordinal.cast("long")

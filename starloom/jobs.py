@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import default_load_time, in_period
-from starloom.operators import cleaning, dimensions, facts, history, quality
-from starloom.plans import approximate, audit, graph, models, reports
+from starloom.operators import cleaning, dimensions, facts, history, occupancy, quality
+from starloom.plans import approximate, audit, graph, models, reports, wide
 from starloom.plans.loader import LoadInterrupted, incremental_load as run_incremental_load
 from starloom.plans.loader import load_month as run_load_month
 from starloom.plans.loader import lookup_for, new_warehouse, pending_period_list
@@ -114,7 +114,11 @@ def prepare_trips(spark, root) -> DataFrame:
 
 
 def quarantine_rejected_trips(spark, root) -> DataFrame:
-    return cleaning.quarantine_rejected_trips(trip_lines(spark, root))
+    """Store every landed line that gives no fact, by period, and read the stored lines back."""
+    rejected = cleaning.quarantine_rejected_trips(trip_lines(spark, root))
+    stored = new_work_dir(spark, "rejected")
+    trip_source.with_period(rejected).write.partitionBy("year", "month").parquet(stored)
+    return spark.read.schema(rejected.schema).parquet(stored).select(*rejected.columns)
 
 
 def stage_funnel_by_period(spark, root) -> DataFrame:
@@ -345,8 +349,34 @@ def write_fact_partition(spark, root, rewrite=None) -> DataFrame:
     return wh.facts().groupBy("load_year", "load_month").agg(F.count(F.lit(1)).alias("fact_count"))
 
 
+def _loaded(spark, root, history: DataFrame | None = None) -> Warehouse:
+    """A new warehouse with every pending period loaded."""
+    wh = new_warehouse(spark, new_work_dir(spark, "warehouse"), ledger_rows(spark, root), history)
+    run_incremental_load(wh, trip_lines(spark, root), zone_snapshots(spark, root))
+    return wh
+
+
 def check_constraints(spark, root) -> DataFrame:
-    return quality.check_constraints(star(spark, root))
+    """Load every pending period, then check the tables as they are stored."""
+    return quality.check_constraints(Star.from_warehouse(_loaded(spark, root)))
+
+
+def repair_location_history(spark, root) -> DataFrame:
+    """Store the location history in a new warehouse and read it back repaired."""
+    return new_warehouse(spark, new_work_dir(spark, "warehouse"), None, stored_history(spark, root)).location_dim()
+
+
+def take_over_warehouse(spark, root) -> DataFrame:
+    """Go on from the location history and ledger of earlier loads; returns the history after all pending periods."""
+    return _loaded(spark, root, stored_history(spark, root)).location_dim()
+
+
+def trip_wide_table(spark, root) -> DataFrame:
+    return wide.trip_wide_table(star(spark, root))
+
+
+def peak_trips_under_way(spark, root) -> DataFrame:
+    return occupancy.peak_trips_under_way(cleaning.fact_lines(prepared_trips(spark, root)))
 
 
 # ---- reports over the star ---------------------------------------------------

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import location_sk
+from starloom.functions.keys import LOCATION_SK_BASE, location_sk
 from starloom.schema import LOCATION_DIM_COLUMNS, ZONE_ATTRIBUTES
 
 
@@ -59,19 +59,33 @@ def scd2_classify(stage: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select("location_id", change.alias("change"), "current_sk", *ZONE_ATTRIBUTES)
 
 
-def scd2_new_versions(stage: DataFrame, history: DataFrame, load_time: dt.datetime) -> DataFrame:
+def next_ordinals(versions: DataFrame) -> DataFrame:
+    """(location_id, next_ordinal): an ordinal that gives each location a version key no stored version has.
+
+    It exceeds the number of the location's versions, and the ordinal of every
+    stored key between location_id * 1e6 and the next location's keys, whichever
+    location has it: keys from another numbering may lie there.
+    """
+    owned = versions.groupBy("location_id").agg(F.count(F.lit(1)).alias("taken"))
+    base = F.lit(LOCATION_SK_BASE)
+    ranges = versions.groupBy(F.floor(F.col("location_sk") / base).cast("int").alias("location_id")).agg(F.max(F.pmod("location_sk", base)).alias("taken"))
+    return owned.unionByName(ranges).groupBy("location_id").agg((F.max("taken") + 1).alias("next_ordinal"))
+
+
+def scd2_new_versions(stage: DataFrame, history: DataFrame, load_time: dt.datetime, stored: DataFrame | None = None) -> DataFrame:
     """Versions that applying the stage at load_time opens, in history form.
 
-    Keys are location_id * 1e6 + ordinal, the ordinal counting the location's
-    stored versions, so a retry opens the same keys and a repeated stage opens none.
+    ``stored`` has all stored versions if ``history`` is only what was known at
+    load_time. Keys follow from the stored ones (``next_ordinals``), so a retry
+    opens the same keys and a repeated stage opens none.
     """
     classified = scd2_classify(stage, history).filter(F.col("change") != "unchanged")
-    counts = history.groupBy("location_id").agg(F.count(F.lit(1)).alias("stored_versions"))
+    ordinals = next_ordinals(history if stored is None else stored)
     t = F.lit(load_time).cast("timestamp_ntz")
     return (
-        classified.join(counts, "location_id", "left")
+        classified.join(ordinals, "location_id", "left")
         .select(
-            location_sk(F.col("location_id"), F.coalesce(F.col("stored_versions"), F.lit(0)) + 1).alias("location_sk"),
+            location_sk(F.col("location_id"), F.coalesce("next_ordinal", F.lit(1))).alias("location_sk"),
             F.col("location_id").cast("int").alias("location_id"),
             *ZONE_ATTRIBUTES,
             t.alias("valid_from"),
@@ -157,7 +171,13 @@ def versions_from_stages(staged: DataFrame, order_col: str = "valid_from") -> Da
 
 
 def explicit_history(versions: DataFrame) -> DataFrame:
-    """Explicit history from append-only stored versions: each version closes when the next opens."""
+    """Each version closes when the location's next one opens, and only the last is current.
+
+    Closing dates and flags that the versions may carry are not read, so a
+    history with several open versions, gaps, overlaps or wrong flags comes back
+    repaired: same rows and keys, one open version for each location. Versions
+    are ordered by valid_from, then location_sk.
+    """
     w = Window.partitionBy("location_id").orderBy("valid_from", "location_sk")
     nxt = F.lead("valid_from").over(w)
     return versions.select(

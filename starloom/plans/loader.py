@@ -3,9 +3,10 @@
 Order of one period's load: ledger check; prepare the period's lines once;
 check raw keys and types; append new calendar members, new location
 versions at the load time, and new vendors; re-read the dimensions; check
-every key resolves; replace the period's fact partition; append the ledger
-row last. Every step is idempotent, so a load stopped anywhere before its
-ledger row is simply run again.
+every key resolves; replace the period's fact partition, then its rejected
+lines; append the ledger row last. Every step is idempotent, so a load stopped
+anywhere before its ledger row is simply run again. The same steps load a period
+again when its files were republished.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.periods import default_load_time, in_period
-from starloom.operators.cleaning import fact_lines, prepare_trips
+from starloom.operators.cleaning import fact_lines, prepare_trips, quarantine_rejected_trips
 from starloom.operators.dimensions import (
     location_stage,
     new_members,
@@ -34,7 +35,7 @@ from starloom.operators.facts import (
     shape_facts,
 )
 from starloom.operators.history import scd2_new_versions
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import REJECTED_TABLE, Warehouse
 from starloom.schema import DATETIME_DIM_SCHEMA, LOCATION_VERSION_SCHEMA
 from starloom.sources.trips import with_period
 from starloom.sources.zones import default_publication, scan_zone_lookup
@@ -77,21 +78,27 @@ def load_month(
     load_time: dt.datetime | None = None,
     published_on=None,
     stop_after: str | None = None,
+    reload: bool = False,
 ) -> bool:
     """Load one period; returns False when the ledger already holds it.
 
+    With ``reload`` the period is loaded again although the ledger holds it: its
+    facts are replaced whole once the new ones are written, and keep the location
+    versions known at the load time. Members that only the old lines used stay.
+
     ``lines`` are all landed lines (any periods); the period's lines are those
     whose source_file names it. ``stop_after`` names a step of STEPS after
     which the load raises LoadInterrupted, for recovery drills.
     """
     spark = wh.spark
-    if wh.month_already_loaded(year, month):
+    if not reload and wh.month_already_loaded(year, month):
         return False
     t = load_time or default_load_time(year, month)
     period_lines = lines.filter(in_period(F.col("source_file"), year, month))
     prepared = prepare_trips(period_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check_history_time(wh, t)
+        if not reload:
+            _check_history_time(wh, t)
         lookup = lookup_for(spark, snapshots, year, month, published_on)
 
         # Null natural keys are never staged as members (they would survive
@@ -103,7 +110,7 @@ def load_month(
 
         def add_locations():
             stage = location_stage(prepared, lookup).filter(F.col("location_id").isNotNull())
-            opened = scd2_new_versions(stage, wh.location_dim(), t)
+            opened = scd2_new_versions(stage, wh.location_dim(known_at=t), t, stored=wh.table("location_versions"))
             wh.append("location_versions", opened.select(*[f.name for f in LOCATION_VERSION_SCHEMA.fields]))
 
         def add_vendors():
@@ -119,7 +126,7 @@ def load_month(
                 fn()
                 _maybe_stop(stop_after, name)
 
-        current = current_location_keys(wh.location_dim())
+        current = current_location_keys(wh.location_dim(known_at=t))
         violations, missing = run_concurrently(
             lambda: load_violations(prepared, current),
             lambda: missing_datetime_members(prepared, wh.table("datetime_dim")),
@@ -134,6 +141,7 @@ def load_month(
         facts = shape_facts(fact_lines(prepared), year, month, offsets, current)
         wh.write_fact_partition(facts, year, month)
         _maybe_stop(stop_after, "facts")
+        wh.write_period(REJECTED_TABLE, quarantine_rejected_trips(period_lines), year, month)
 
         wh.mark_month_loaded(year, month, t)
         return True
@@ -185,11 +193,11 @@ def incremental_load(
     return done
 
 
-def new_warehouse(spark: SparkSession, root: str, ledger: DataFrame | None) -> Warehouse:
-    """A warehouse at root, created if absent; a new one's ledger starts with ``ledger``'s rows."""
+def new_warehouse(spark: SparkSession, root: str, ledger: DataFrame | None, history: DataFrame | None = None) -> Warehouse:
+    """A warehouse at root, created if absent; a new one takes over the rows of ``ledger`` and the versions of ``history``."""
     wh = Warehouse(spark, root)
     if not wh.exists():
-        wh.setup(ledger)
+        wh.setup(ledger, history)
     else:
         wh.setup()
     return wh

@@ -25,6 +25,7 @@ from starloom.schema import (
     LOCATION_VERSION_SCHEMA,
     PAYMENT_DIM_SCHEMA,
     RATECODE_DIM_SCHEMA,
+    REJECTED_SCHEMA,
     VENDOR_DIM_SCHEMA,
 )
 
@@ -36,7 +37,10 @@ TABLE_SCHEMAS = {
     "location_versions": LOCATION_VERSION_SCHEMA,
     "etl_metadata": LEDGER_SCHEMA,
 }
-FACT_TABLE = "trips_fact"
+FACT_TABLE, REJECTED_TABLE = "trips_fact", "trips_rejected"
+# Tables that are partitioned by load period and replaced with it.
+PERIOD_SCHEMAS = {FACT_TABLE: FACT_SCHEMA, REJECTED_TABLE: REJECTED_SCHEMA}
+PERIOD = ["load_year", "load_month"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,18 +61,25 @@ class Warehouse:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path("etl_metadata"))
 
-    def setup(self, ledger: DataFrame | None = None) -> "Warehouse":
-        """Create any missing table empty and seed the static dimensions; never erases data."""
+    def setup(self, ledger: DataFrame | None = None, history: DataFrame | None = None) -> "Warehouse":
+        """Create any missing table empty and seed the static dimensions; never erases data.
+
+        ``ledger`` and ``history`` are rows that earlier loads left elsewhere; they
+        are added. Only keys, attributes and opening times of location versions are
+        stored, so a faulty history reads back repaired (``explicit_history``).
+        """
         for name, schema in TABLE_SCHEMAS.items():
             if not path_exists(self.spark, self.path(name)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
-        if not path_exists(self.spark, self.path(FACT_TABLE)):
-            empty = self.spark.createDataFrame([], FACT_SCHEMA)
-            empty.write.mode("append").partitionBy("load_year", "load_month").parquet(self.path(FACT_TABLE))
+        for name, schema in PERIOD_SCHEMAS.items():
+            if not path_exists(self.spark, self.path(name)):
+                self.spark.createDataFrame([], schema).write.mode("append").partitionBy(*PERIOD).parquet(self.path(name))
         self._seed(payment_dimension(self.spark), "payment_dim", "payment_type_id")
         self._seed(ratecode_dimension(self.spark), "ratecode_dim", "ratecode_id")
         if ledger is not None:
             self.append("etl_metadata", ledger.select(*[f.name for f in LEDGER_SCHEMA.fields]))
+        if history is not None:
+            self.append("location_versions", history)
         return self
 
     def _seed(self, rows: DataFrame, table: str, key: str) -> None:
@@ -78,19 +89,20 @@ class Warehouse:
 
     # ---- reads --------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        if name == FACT_TABLE:
-            return self.facts()
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        schema = PERIOD_SCHEMAS.get(name) or TABLE_SCHEMAS[name]
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
 
     def facts(self) -> DataFrame:
-        return (
-            self.spark.read.schema(FACT_SCHEMA)
-            .option("basePath", self.path(FACT_TABLE))
-            .parquet(self.path(FACT_TABLE))
-        )
+        return self.table(FACT_TABLE)
+
+    def rejected(self) -> DataFrame:
+        """Landed lines of loaded periods that gave no fact, with the first rule each breaks."""
+        return self.table(REJECTED_TABLE)
 
-    def location_dim(self) -> DataFrame:
-        return explicit_history(self.table("location_versions"))
+    def location_dim(self, known_at: dt.datetime | None = None) -> DataFrame:
+        """The location history, or what it was after the load at ``known_at``."""
+        versions = self.table("location_versions")
+        return explicit_history(versions if known_at is None else versions.filter(F.col("valid_from") <= F.lit(known_at).cast("timestamp_ntz")))
 
     def ledger(self) -> DataFrame:
         return self.table("etl_metadata")
@@ -104,20 +116,23 @@ class Warehouse:
         out.write.mode("append").parquet(self.path(table))
 
     def write_fact_partition(self, facts: DataFrame, year: int, month: int) -> None:
-        """Replace the period's fact partition whole; other partitions are untouched.
+        self.write_period(FACT_TABLE, facts, year, month)
+
+    def write_period(self, table: str, rows: DataFrame, year: int, month: int) -> None:
+        """Replace the period's partition of a table whole; other partitions are untouched.
 
         Spark writes the new rows beside the old ones and switches when all are
         written, so a write that fails leaves the partition as it was.
         """
-        period = {"load_year": year, "load_month": month}
-        rows = facts.select(
-            *[(F.lit(period[f.name]).cast(f.dataType) if f.name in period else F.col(f.name)).alias(f.name) for f in FACT_SCHEMA.fields]
+        period = dict(zip(PERIOD, (year, month)))
+        rows = rows.select(
+            *[(F.lit(period[f.name]).cast(f.dataType) if f.name in period else F.col(f.name)).alias(f.name) for f in PERIOD_SCHEMAS[table].fields]
         )
         if rows.isEmpty():  # a dynamic overwrite without rows would replace nothing
-            rows.drop(*period).write.mode("overwrite").parquet(f"{self.path(FACT_TABLE)}/load_year={year}/load_month={month}")
+            rows.drop(*period).write.mode("overwrite").parquet(f"{self.path(table)}/load_year={year}/load_month={month}")
         else:
             replace = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            replace.partitionBy(*period).parquet(self.path(FACT_TABLE))
+            replace.partitionBy(*period).parquet(self.path(table))
 
     # ---- ledger -------------------------------------------------------
     def month_already_loaded(self, year: int, month: int) -> bool:

@@ -206,6 +206,17 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+# Landed lines that give no fact, kept with the period that they landed in.
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_row", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("load_year", T.IntegerType()),
+        T.StructField("load_month", T.IntegerType()),
+    ]
+)
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("trip_id", T.LongType()),

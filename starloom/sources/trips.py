@@ -39,19 +39,31 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_published_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of monthly files as they are published, with lineage taken from the files themselves.
 
-    Each path is one Parquet file, or a folder of files with the same columns,
-    whose file names hold their period as YYYY-MM. source_file becomes
-    ``published/YYYY-MM/<file name>`` and source_row the line's place in its file.
+    Each path is one published Parquet file, or a folder with its parts, and its
+    last name holds the period as YYYY-MM. source_file becomes
+    ``published/YYYY-MM/<name>`` and source_row the line's place in its file, so
+    the same files give the same trip ids. Column names may differ in case and
+    order, types from file to file, and columns may be missing. Files with the
+    same columns and types are read in one scan.
     """
-    lines = None
-    for path in paths:
-        name = F.col("_metadata.file_name")
-        period = F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})", 1)
-        file = spark.read.parquet(path).withColumns(
-            {"source_file": F.concat(F.lit("published/"), period, F.lit("/"), name), "source_row": F.col("_metadata.row_index")}
-        )
-        lines = conform_raw(file) if lines is None else lines.unionByName(conform_raw(file))
-    return lines if lines is not None else spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    scans: dict[str, list[str]] = {}
+    for path in paths:  # the footer of each file; a published month is one file
+        scans.setdefault(spark.read.parquet(path).schema.json(), []).append(path.rstrip("/"))
+    lines = spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    for same in scans.values():
+        parts = F.split(F.regexp_replace(F.col("_metadata.file_path"), "/(part-[^/]*)$", "|$1"), "/")
+        name = F.element_at(parts, -1)
+        period = F.regexp_extract(F.substring_index(name, "|", 1), r"([0-9]{4}-[0-9]{2})", 1)
+        lineage = {"source_file": F.concat(F.lit("published/"), period, F.lit("/"), name), "source_row": F.col("_metadata.row_index")}
+        lines = lines.unionByName(conform_raw(spark.read.parquet(*same).withColumns(lineage)))
+    return lines
+
+
+def published_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The published files in a folder, by name; hidden ones are left out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(str(f.getPath()) for f in found if not f.getPath().getName().startswith(("_", ".")))
 
 
 def with_period(df: DataFrame) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Published zone lookups: token-to-null rule, de-duplication, publication choice."""
+"""Published zone lookups, as a table or CSV files: token-to-null rule, de-duplication, publication choice."""
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.schema import UNKNOWN, ZONE_ATTRIBUTES, ZONE_NULL_TOKENS
+from starloom.session import bounded_broadcast
+
+log = logging.getLogger(__name__)
+
+ZONE_CSV_COLUMNS = ["locationid", *ZONE_ATTRIBUTES]
+# Columns that a published zone file may have at most.
+MOST_CSV_COLUMNS = 16
 
 
 def read_zone_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -21,13 +29,12 @@ def null_tokens(col_name: str) -> F.Column:
     return F.when(c.isin(*ZONE_NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def clean_zone_lines(snapshots: DataFrame) -> DataFrame:
-    """Zone lines of every publication, tokens nulled, all-null ids dropped, repeats collapsed.
+def zone_variants(snapshots: DataFrame) -> DataFrame:
+    """Distinct zone lines of every publication: published_on, location_id, three attributes.
 
-    Returns (published_on, location_id, borough, zone, service_zone) with each
-    id once per publication; an id whose lines still differ fails the job.
+    Missing-value tokens are null, lines without an id are dropped.
     """
-    lines = (
+    return (
         snapshots.filter(F.col("locationid").isNotNull())
         .select(
             "published_on",
@@ -36,35 +43,62 @@ def clean_zone_lines(snapshots: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    grouped = lines.groupBy("published_on", "location_id").agg(
-        F.count(F.lit(1)).alias("variants"),
-        *[F.first(a).alias(a) for a in ZONE_ATTRIBUTES],
-    )
-    return grouped.select(
-        "published_on",
-        F.when(
-            F.col("variants") > 1,
-            F.raise_error(
-                F.concat(
-                    F.lit("zone lookup has conflicting lines for location "),
-                    F.col("location_id").cast("string"),
-                    F.lit(" published on "),
-                    F.col("published_on").cast("string"),
-                )
-            ),
-        )
-        .otherwise(F.col("location_id"))
-        .cast("int")
-        .alias("location_id"),
-        *ZONE_ATTRIBUTES,
-    )
+
+
+def clean_zone_lines(snapshots: DataFrame) -> DataFrame:
+    """Each id of every publication once: published_on, location_id, three attributes.
+
+    If lines of one id differ, the greatest by borough, then zone, then
+    service_zone is taken whole (by code point, null lowest), whatever their
+    order; ``conflicting_zones`` names such ids.
+    """
+    greatest = F.max(F.struct(*ZONE_ATTRIBUTES)).alias("line")
+    return zone_variants(snapshots).groupBy("published_on", "location_id").agg(greatest).select("published_on", "location_id", "line.*")
+
+
+def conflicting_zones(snapshots: DataFrame) -> DataFrame:
+    """Ids that a publication lists with differing lines: published_on, location_id, variants."""
+    variants = zone_variants(snapshots).groupBy("published_on", "location_id").agg(F.count(F.lit(1)).alias("variants"))
+    return variants.filter("variants > 1")
 
 
 def scan_zone_lookup(snapshots: DataFrame, published_on: dt.date | str) -> DataFrame:
-    """One publication's lookup: one row per location_id with its three attributes."""
-    day = F.lit(str(published_on)).cast("date")
-    return clean_zone_lines(snapshots.filter(F.col("published_on") == day)).select(
-        "location_id", *ZONE_ATTRIBUTES
+    """One publication's lookup: one row per location_id with its three attributes.
+
+    Ids with differing lines are named in a log warning; the job goes on.
+    """
+    lines = snapshots.filter(F.col("published_on") == F.lit(str(published_on)).cast("date"))
+    faults = [r["location_id"] for r in conflicting_zones(lines).orderBy("location_id").collect()]
+    if faults:
+        log.warning("zone lookup of %s has differing lines for locations %s", published_on, faults)
+    return clean_zone_lines(lines).select("location_id", *ZONE_ATTRIBUTES)
+
+
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone lines of lookups published as CSV files, in the form of the landed lookup table.
+
+    The last YYYY-MM-DD in a file's path is its publication date. Each file's own
+    header names its columns, in any case and order, so all files are one scan:
+    the header lines, one per file, tell where in a line each column stands.
+    Quoted text may hold commas, line breaks and doubled quotes; white space stays.
+    """
+    places = ", ".join(f"c{i} string" for i in range(MOST_CSV_COLUMNS))
+    lines = (
+        spark.read.schema(places)
+        .options(header=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, recursiveFileLookup=True)
+        .csv(path)
+        .select(F.array(*[f"c{i}" for i in range(MOST_CSV_COLUMNS)]).alias("cells"), F.col("_metadata.file_path").alias("file"))
+    )
+    names = F.transform("cells", lambda c: F.lower(F.trim(F.regexp_replace(c, "\ufeff", ""))))
+    lines = lines.withColumn("names", names).withColumn("is_header", F.forall(F.array(*map(F.lit, ZONE_CSV_COLUMNS)), lambda n: F.array_contains("names", n)))
+    where = [F.array_position("names", n).cast("int").alias(f"at_{n}") for n in ZONE_CSV_COLUMNS]
+    # One row per published file.
+    headers = lines.filter("is_header").select("file", *where).dropDuplicates(["file"])
+    cell = lambda n: F.element_at("cells", F.col(f"at_{n}"))
+    return lines.filter(~F.coalesce("is_header", F.lit(False))).join(bounded_broadcast(headers), "file").select(
+        F.regexp_extract("file", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).cast("date").alias("published_on"),
+        cell("locationid").try_cast("int").alias("locationid"),
+        *[cell(a).alias(a) for a in ZONE_ATTRIBUTES],
     )
 
 

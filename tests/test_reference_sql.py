@@ -9,20 +9,6 @@ from tests.conftest import assert_same, duck
 
 SQL = reference_sql.all_sql()
 
-# Publications holding one location id with lines that still differ once the
-# missing-value tokens are nulled: loading through such a lookup must stop.
-CONFLICTS = """
-SELECT count(*) FROM (
-  SELECT published_on, locationid FROM (
-    SELECT DISTINCT published_on, locationid,
-      CASE WHEN borough IN ('', 'N/A', 'NA') THEN NULL ELSE borough END,
-      CASE WHEN zone IN ('', 'N/A', 'NA') THEN NULL ELSE zone END,
-      CASE WHEN service_zone IN ('', 'N/A', 'NA') THEN NULL ELSE service_zone END
-    FROM zone_snapshots WHERE locationid IS NOT NULL)
-  GROUP BY ALL HAVING count(*) > 1)
-"""
-
-
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, small, name):
     con = duck(small)
@@ -30,13 +16,6 @@ def test_matches_reference_sql(spark, small, name):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_odd_rows_match_or_stop_on_conflicting_lookup(spark, odd, name):
-    con = duck(odd)
-    try:
-        got = getattr(jobs, name)(spark, odd)
-        got.collect()
-    except Exception as e:
-        assert "conflicting lines" in str(e)
-        assert con.execute(CONFLICTS).fetchone()[0] > 0
-        return
-    assert_same(got, con, SQL[name])
+def test_odd_rows_match_reference_sql(spark, odd, name):
+    """Nulls, repeated rows and keys, and a zone lookup with differing lines for one id."""
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), SQL[name])
