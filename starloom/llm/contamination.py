@@ -1,9 +1,10 @@
 """Benchmark passages inside training documents, also when edited.
 
-All word n-grams of the test items are seeds, everyday phrases too: edits may
-leave nothing else of an item. Where a document holds a seed and enough of the
-item's words around it, that text is aligned with the item by the Smith-Waterman
-algorithm.
+Seeds are word n-grams that few test items share; an item made of everyday
+phrases keeps its rarest ones. Rarity is judged among the items alone, so leaks,
+however frequent, never hide an item. Where a document holds a seed and enough
+of the item's words around it, that text is aligned with the item by the
+Smith-Waterman algorithm.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import Words, hash_words, text_chunks
+from starloom.session import new_work_dir
 
 SEED_WORDS = 3
+# An n-gram that more items share is no seed, unless it is among the rarest LEAST_SEEDS of an item.
+MOST_SHARING, LEAST_SEEDS = 10, 12
 # Test items handled in one pass over the documents; bounds what is shipped to each task.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -42,7 +46,14 @@ class Items:
         seeds, at = w.windows(SEED_WORDS)
         owner = np.searchsorted(w.first, at, side="right") - 1
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, words, seeds[order], owner[order], (at - w.first[owner])[order])
+        seeds, owner, place = seeds[order], owner[order], (at - w.first[owner])[order]
+        _, which = np.unique(seeds, return_inverse=True)
+        sharing = np.bincount(np.unique(which.astype(np.int64) * len(words) + owner) // max(len(words), 1))[which]
+        by_rarity = np.lexsort((seeds, sharing, owner))
+        rank = np.empty(len(seeds), np.int64)
+        rank[by_rarity] = np.arange(len(seeds)) - np.searchsorted(owner[by_rarity], owner[by_rarity])
+        kept = (sharing <= MOST_SHARING) | (rank < LEAST_SEEDS)
+        return cls(ids, words, seeds[kept], owner[kept], place[kept])
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -107,20 +118,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     ``benchmark`` has item_id and text. The score is the alignment's share of a
     perfect copy's, so 0.5 still finds a copy with a sixth of its words replaced
-    and another sixth lost. Items are taken in passes of ITEMS_PER_PASS, each over
-    all documents. Items and documents without at least SEED_WORDS words match
-    nothing; null texts count as empty; an existing ``leaks`` column is replaced.
+    and another sixth lost. Items are taken in passes of ITEMS_PER_PASS, one after
+    the other over all documents, so a task never holds more items. Items and
+    documents without at least SEED_WORDS words match nothing; null texts count as
+    empty; an existing ``leaks`` column is replaced. Repeated rows get equal leaks,
+    as do items that differ only in their id; equally good places count as the
+    first. Texts of any length are searched whole, and empty tables give no leaks.
     """
     docs = docs.drop("leaks")
     tests = benchmark.select("item_id", "text").filter("text IS NOT NULL")
     passes = -(-tests.count() // ITEMS_PER_PASS)
     kind = f"array<struct<item_id {tests.schema['item_id'].dataType.simpleString()}, score double, start_word int, end_word int>>"
-    leaks = [F.array().cast(kind)]
+    if not passes:
+        return docs.withColumn("leaks", F.array().cast(kind))
+    text_key = F.struct(F.xxhash64("text"), F.hash("text"), F.length("text"))
+    stored = new_work_dir(docs.sparkSession, "leaks") if passes > 1 else None
     for i in range(passes):
         rows = tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).distinct().orderBy("item_id", "text").collect()
         items = Items.read([r["item_id"] for r in rows], [r["text"] for r in rows])
-        leaks.append(_finder(docs, items, min_score, kind)("text"))
-    return docs.withColumn("leaks", F.concat(*leaks))
+        found = _finder(docs, items, min_score, kind)("text")
+        if passes == 1:
+            return docs.withColumn("leaks", found)
+        leaks = docs.select(text_key.alias("key"), found.alias("leaks")).filter(F.size("leaks") > 0)
+        leaks.dropDuplicates(["key"]).write.mode("append").parquet(stored)
+    every = docs.sparkSession.read.parquet(stored).groupBy("key").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_key.alias("of_text")).join(every, F.col("of_text") == F.col("key"), "left")
+    return marked.select(*[F.col("row").getField(c).alias(c) for c in docs.columns], F.coalesce("leaks", F.array().cast(kind)).alias("leaks"))
 
 
 def _finder(docs: DataFrame, items: Items, min_score: float, kind: str):

@@ -248,5 +248,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     fields = ["lang_pred", "lang_score", "cross_entropy", "accepted"]
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in fields]
-    return docs.withColumn("found_language", identified("text")).select(*kept, *[F.col(f"found_language.{f}").alias(f) for f in fields])
+    kept = [c for c in docs.columns if c not in fields]
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), identified("text").alias("found"))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], *[F.col("found").getField(f).alias(f) for f in fields])

@@ -51,14 +51,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, rows: int | None = None, se
         F.col("source").alias("rated"), _poisson_steps(F.col("weight") / F.col("all_weight") * goal / F.col("docs")).alias("steps")
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11) * F.lit(2.0**-53)
+    kept = [c for c in docs.columns if c != "copy"]
     repeated = (
-        docs.drop("copy")
-        .withColumn("draw", draw)
-        .join(bounded_broadcast(rates), F.col("source").eqNullSafe(F.col("rated")))
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), draw.alias("draw"))
+        .join(bounded_broadcast(rates), F.col("row.source").eqNullSafe(F.col("rated")))
         .withColumn("copies", F.size(F.filter("steps", lambda p: p <= F.col("draw"))))
         .filter("copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     )
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy"), F.col("draw"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("row.doc_id"), F.col("copy"), F.col("draw"))
     shuffled = repeated.withColumn("place", order).repartition("place").sortWithinPartitions("place")
-    return shuffled.select(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"], "copy")
+    return shuffled.select(*[F.col("row").getField(c).alias(c) for c in kept], "copy")

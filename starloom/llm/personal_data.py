@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Matches whose places are summed together; only sums pass from one block to the next, so long texts cost little more per match.
+BLOCK = 128
 # Characters before and after a span in which context words count.
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
@@ -37,6 +39,11 @@ def _mod_97(hit: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), step) == 1)
 
 
+def _like_a_key(hit: Column) -> Column:
+    """Keys and access tokens mix letters with many digits; paths and long words don't."""
+    return hit.rlike("[A-Za-z]") & hit.rlike("[0-9](?:[^0-9]*[0-9]){3}") & ~hit.rlike("/.*/")
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -56,11 +63,12 @@ class Kind:
 KINDS = (
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++", lambda hit: F.lit(True), 0.9, "mail|contact|write"),
     Kind("ip", "[0-9][.][0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+", lambda hit: hit.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"), 0.7, "address|server|host|ip"),
-    Kind("card", "[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++", lambda hit: _digits_between(hit, 14, 19) & F.call_function("luhn_check", _digits(hit)), 0.8, "card|visa|credit|pay"),
+    Kind("card", "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9]){13,}+", lambda hit: _digits_between(hit, 14, 19) & F.call_function("luhn_check", _digits(hit)), 0.8, "card|visa|credit|pay"),
     Kind("phone", "[+][0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda hit: _digits_between(hit, 10, 15), 0.7, "phone|call|tel|mobile|fax"),
     Kind("iban", "[A-Z][A-Z][0-9][0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod_97, 0.9, "iban|account|bank"),
     Kind("local_phone", "[0-9][ .-][0-9]", r"(?<![0-9+.(-])(?<!\+[0-9] )(?<!\+[0-9]{2} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.4, "phone|call|tel|mobile|fax"),
     Kind("national_id", "[0-9]-[0-9][0-9]-[0-9]", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda hit: F.lit(True), 0.4, "ssn|social|security|taxpayer"),
+    Kind("secret", "[A-Za-z0-9+/_-]{24}", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}+=*+", _like_a_key, 0.4, "token|secret|password|passwd|credential|api[ _-]?key|access[ _-]?key"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 _CONTEXT_GAIN = 0.3
@@ -71,17 +79,28 @@ def _proposed(kind: Kind) -> Column:
     text = F.col("text")
     pieces = F.split(text, kind.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pairs = F.zip_with(hits, pieces, lambda hit, piece: F.struct(hit.alias("hit"), F.length(piece).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string>>").alias("spans"))
+    pairs = F.filter(F.zip_with(hits, pieces, lambda hit, piece: F.struct(hit.alias("hit"), F.length(piece).alias("gap"))), lambda p: p["hit"].isNotNull())
+    span = "start:int,end:int,hit:string"
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<{span}>>").alias("spans"))
 
     def place(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + pair["gap"]
         end = begin + F.length(pair["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        found = F.struct(begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
+        return F.struct(end.alias("at"), F.when(kind.valid(pair["hit"]), F.concat(acc["spans"], F.array(found))).otherwise(acc["spans"]).alias("spans"))
+
+    def blocks(pairs: Column) -> Column:
+        """Places within each block of matches, and the block's length."""
+        starts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(pairs, i, F.lit(BLOCK)), start, place))
+
+    def shifted(blocks: Column) -> Column:
+        offsets = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+        move = lambda s, by: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["hit"].alias("hit"))
+        return F.flatten(F.zip_with(blocks, F.slice(offsets, F.lit(1), F.size(blocks)), lambda b, by: F.transform(b["spans"], lambda s: move(s, by))))
 
-    placed = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), start, place, lambda acc: acc["spans"])
-    return F.filter(placed, lambda s: kind.valid(s["hit"]))
+    # Arrays of one element name a value, so that it is computed once.
+    return F.flatten(F.transform(F.array(pairs), lambda p: F.flatten(F.transform(F.array(blocks(p)), shifted))))
 
 
 def _scored(kind: Kind, order: int) -> Column:
@@ -109,9 +128,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A span has start, order (of its kind), end (exclusive), kind and score;
     places are in code points. Email addresses, IP addresses, payment cards and
     international phone numbers count wherever they stand; account numbers must
-    pass mod-97; local phone numbers and national ids only count beside a word
-    that speaks of them. Null and empty texts have no spans. Other columns stay
-    as they are; one named ``spans`` is replaced.
+    pass mod-97; local phone numbers, national ids and secrets (keys and access
+    tokens) only count beside a word that speaks of them. Null and empty texts have
+    no spans, and repeated rows get equal ones. Texts of any length are searched
+    whole; an empty table gives an empty result. Other columns stay as they are;
+    one named ``spans`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(*[F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns if c != "spans"], text.alias("text"))
