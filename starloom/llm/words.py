@@ -21,8 +21,8 @@ _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER_A_TO_Z = np.arange(256, dtype=np.uint8)
 _LOWER_A_TO_Z[65:91] += 32
 
-# Text bytes handled together; bounds the temporary arrays of a task (about 40 bytes per text byte).
-CHUNK_BYTES = 2_000_000
+# Text bytes handled together; bounds the temporary arrays of a task (about 60 bytes per text byte).
+CHUNK_BYTES = 500_000
 
 
 @lru_cache(maxsize=2)
