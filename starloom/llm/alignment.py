@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starloom.llm.batches import small_batches
 from starloom.llm.words import text_chunks
 from starloom.session import new_work_dir
 
@@ -270,7 +271,8 @@ def index_links(docs: DataFrame, files: TokenizerFiles, whole_groups: bool = Fal
 
     path = new_work_dir(docs.sparkSession, "token-links")
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _ROWS)
-    rows.write.parquet(path)
+    with small_batches(docs.sparkSession):
+        rows.write.parquet(path)
     shared.destroy()
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import small_batches
 from starloom.llm.recurring import look_up, recurring_counts, recurring_flags, recurs
 from starloom.llm.words import hash_words, mix, text_chunks
 from starloom.session import bounded_broadcast, checkpointed, new_work_dir
@@ -115,7 +116,8 @@ def _stored(df: DataFrame, used: Broadcast) -> DataFrame:
     The broadcast that only this table needed is released.
     """
     path = new_work_dir(df.sparkSession, "near-duplicates")
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     used.destroy()
     return df.sparkSession.read.parquet(path)
 

@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.llm.batches import small_batches
+
 # A table has at most 2**25 one-byte counters, or as many bytes of single bits (32 MB); fewer for a small input.
 TABLE_BITS = 25
 # Counters or bits for each hash expected, so that few hashes share one.
 ROOM = 8
 FLAG_BITS = TABLE_BITS + 3
 # Hashes a task holds before it hands on its counts.
-HELD_HASHES = 2_000_000
+HELD_HASHES = 500_000
 
 
 def bucket_bits(df: DataFrame) -> int:
@@ -86,8 +88,9 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
 
     merged = df.mapInArrow(count, "bucket int, payload binary").groupBy("bucket").applyInArrow(merge, "bucket int, counters binary")
     result = np.zeros((2**bits, 2 ** (wide - bits - (3 if flags else 0))), np.uint8)
-    for row in merged.toLocalIterator():
-        result[row["bucket"]] = np.frombuffer(row["counters"], np.uint8)
+    with small_batches(df.sparkSession):
+        for row in merged.toLocalIterator():
+            result[row["bucket"]] = np.frombuffer(row["counters"], np.uint8)
     return result.ravel()
 
 

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import small_batches
 from starloom.llm.words import hash_words, mix, text_chunks
 from starloom.session import new_work_dir
 
@@ -205,7 +206,8 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     answered = ask_counts(rows).groupBy("bucket").applyInArrow(_answer, "run string, bucket long, words binary, pairs binary, own array<binary>, known long")
     attached = answered.groupBy("run").applyInArrow(_attach, "run array<binary>, kinds array<long>, times array<long>, taught long, known long")
     stored = new_work_dir(docs.sparkSession, "scoring")
-    attached.write.parquet(stored)
+    with small_batches(docs.sparkSession):
+        attached.write.parquet(stored)
     runs = docs.sparkSession.read.schema(attached.schema).parquet(stored)
     total, distinct = (int(x or 0) for x in runs.agg(F.sum("taught"), F.sum("known")).first())
     weights = _learn_weights(runs, total, distinct)
