@@ -29,7 +29,7 @@ from starloom.session import new_work_dir
 
 END = mix(np.array([3], np.uint64))[0]
 # Documents and tokens that a task gathers before it hands them on.
-HELD_DOCS, HELD_TOKENS = 30_000, 3_000_000
+HELD_DOCS, HELD_TOKENS = 30_000, 2_000_000
 EM_STEPS = 100
 _BINS_PER_OCTAVE = 4
 _NO_ID = -(2**63)
