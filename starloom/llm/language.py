@@ -24,6 +24,8 @@ SPACE = 32
 UNKNOWN = "und"
 # Lengths beyond this no longer make a text's cross-entropy steadier.
 STEADY_CHARS = 400
+# Share of an accepted text that may be unlike its language: addresses, names, code or quotations.
+FOREIGN_SHARE = 0.25
 
 
 @lru_cache(maxsize=1)
@@ -111,6 +113,7 @@ class LanguageModel:
     sharpness: float = 10.0
     usual: np.ndarray | None = None
     limit: float = np.inf
+    allowance: float = 0.0
 
     def cross_entropy(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character for each text and language, and each text's characters."""
@@ -128,7 +131,7 @@ class LanguageModel:
         return -sums / sizes[:, None], sizes
 
     def strangeness(self, entropy: np.ndarray, best: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return (entropy[np.arange(len(best)), best] - self.usual[best]) * np.sqrt(np.minimum(sizes, STEADY_CHARS))
+        return (entropy[np.arange(len(best)), best] - self.usual[best] - self.allowance) * np.sqrt(np.minimum(sizes, STEADY_CHARS))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Language, score, cross-entropy and acceptance of each text."""
@@ -154,7 +157,10 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2000, false_rejectio
     by a hash of doc_id; this bounds the size of the models, which are shipped to
     every task. A fifth of them is kept out of the counts and calibrates scores
     and rejection: at most ``false_rejections`` of those, with half as much again
-    in distance, would be turned away. Rows without text or lang are ignored.
+    in distance, would be turned away. A text may also hold a share of foreign
+    matter, FOREIGN_SHARE, whose cost is taken from how much worse the other
+    languages' models fit; with a single language that cost is unknown and
+    nothing is allowed for it. Rows without text or lang are ignored.
     """
     labelled = docs.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -224,6 +230,9 @@ def _calibrated(model: LanguageModel, held_back: DataFrame, false_rejections: fl
     for i in range(width):
         model.usual[i] = np.median(own[truth == i]) if (truth == i).any() else np.median(own)
     model.limit = 1.5 * max(float(np.quantile(model.strangeness(entropy, truth, sizes), 1 - false_rejections)), 1.0)
+    if width > 1:
+        others = np.where(np.arange(width) == truth[:, None], np.inf, entropy).min(axis=1)
+        model.allowance = FOREIGN_SHARE * max(float(np.median(others - own)), 0.0)
     return model
 
 

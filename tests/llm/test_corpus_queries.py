@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import contamination, language, mixing, personal_data
 from starloom.llm import queries
@@ -93,6 +94,15 @@ def test_languages_keep_a_column_with_the_name_of_a_result(spark):
     assert all(r["found_language"] == "kept" and r["lang_pred"] == r["lang"] for r in found)
 
 
+def test_short_texts_with_an_address_stay_and_unknown_languages_go(spark, small):
+    """The address is made up for this test; it is less than a quarter of each text."""
+    docs = queries.table(spark, small, "documents")
+    model = language.fit_languages(docs.filter("lang <> 'es'"))
+    rows = docs.filter("lang IN ('en', 'es') AND n_chars >= 200").select("doc_id", "lang", F.concat(F.lit("write to made.up@example.org "), F.substring("text", 1, 350)).alias("text"))
+    found = language.identify_languages(rows, model).groupBy("lang").agg(F.avg(F.col("accepted").cast("int"))).collect()
+    assert dict(map(tuple, found)) == {"en": 1.0, "es": 0.0}
+
+
 def test_held_out_folds_are_predicted_well(spark, small):
     """Languages and quality of documents that were left out of learning."""
     docs = {r["doc_id"]: r["lang"] for r in queries.table(spark, small, "documents").collect()}
