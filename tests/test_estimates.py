@@ -98,7 +98,9 @@ def test_sample_is_repeatable_and_stratified(spark, small):
     for s in sizes:
         k = sum(1 for x in a if (x[2], x[3], x[4]) == (s["year"], s["month"], s["vendorid"]))
         n = s["count"]
-        assert abs(k - n * 0.2) <= 3 * math.sqrt(n * 0.2 * 0.8) + 1
+        assert abs(k - n * 0.2) < 1
+    everything = approximate.stratified_trip_sample(prepared, 1.0).count()
+    assert everything == sum(s["count"] for s in sizes)
 
 
 def test_flow_rank_matches_power_iteration(spark):
