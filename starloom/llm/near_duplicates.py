@@ -8,6 +8,7 @@ more of it with another set before the two are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import small_batches
-from starloom.llm.recurring import look_up, recurring_counts, recurring_flags, recurs
+from starloom.llm.recurring import HELD_HASHES, document_keys, joined_hashes, look_up, recurrences, recurring_by_document
 from starloom.llm.words import hash_words, mix, text_chunks
 from starloom.session import bounded_broadcast, checkpointed, new_work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-# Text bytes for each shingle of a first prefix, which holds about a third of a text's shingles.
-BYTES_PER_PREFIX_SHINGLE = 19
 # A prefix may grow to ask for at most this many shared shingles.
 MOST_MATCHES = 16
 # Rounds that link large groups through central sets before the remaining pairs are compared.
@@ -74,51 +73,58 @@ def _first_prefix(n):
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id of every document; ``shingles`` only where a linked document may exist."""
 
-    def prefixes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for texts in text_chunks(batch.column(0)):
+    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
+        return document_keys(batch.column("row_id").to_numpy())
+
+    def prefixes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys, at = keys_of(batch), 0
+        for texts in text_chunks(batch.column("text")):
             shingles, first = shingle_sets(texts)
             n = np.diff(first)
             place = np.arange(len(shingles)) - np.repeat(first[:-1], n)
-            yield shingles[place < np.repeat(_missing(n) + _first_prefix(n), n)]
+            chosen = place < np.repeat(_missing(n) + _first_prefix(n), n)
+            yield shingles[chosen], np.repeat(keys[at : at + len(texts)], n)[chosen]
+            at += len(texts)
 
-    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = docs.sparkSession.sparkContext.broadcast(recurring_flags(docs.select("text"), prefixes, letters // BYTES_PER_PREFIX_SHINGLE))
+    rows = docs.select("doc_id", "text", row_id().alias("row_id"))
+    shared = docs.sparkSession.sparkContext.broadcast(recurring_by_document(rows.select("text", "row_id"), prefixes, docs.count()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = uuid4().int >> 66, 0
         for batch in batches:
-            at = 0
+            hits, at = look_up(shared.value, keys_of(batch)), 0
             for texts in text_chunks(batch.column("text")):
                 shingles, first = shingle_sets(texts)
                 n = np.diff(first)
-                place = np.arange(len(shingles)) - np.repeat(first[:-1], n)
-                hit = (place < np.repeat(_missing(n) + _first_prefix(n), n)) & recurs(shared.value, shingles)
-                hits = np.concatenate([[0], np.cumsum(hit)])
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
                 ids = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
                 fewest = _first_prefix(-(-PERCENT * n // 100))  # what the smallest possible partner asks for
-                keep = (n > 0) & (hits[first[1:]] - hits[first[:-1]] >= fewest)
+                keep = (n > 0) & (hits[at : at + len(texts)] >= np.minimum(fewest, 255))
+                if size >= HELD_HASHES:
+                    part, size = uuid4().int >> 66, 0
+                size += int(n[keep].sum())
                 rows = [shingles[a:b].tobytes() if k else None for a, b, k in zip(first, first[1:], keep)]
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c).slice(at, len(texts)) for c in ("doc_id", "row_id")], pa.array(n), pa.array(ids.view(np.int64)), pa.array(rows, pa.binary())],
-                    ["doc_id", "row_id", "n_shingles", "set_id", "shingles"],
+                    [*[batch.column(c).slice(at, len(texts)) for c in ("doc_id", "row_id")], pa.array(n), pa.array(ids.view(np.int64)), pa.array([part] * len(texts)), pa.array(rows, pa.binary())],
+                    ["doc_id", "row_id", "n_shingles", "set_id", "part", "shingles"],
                 )
                 at += len(texts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", row_id().alias("row_id"))
-    found = rows.mapInArrow(measure, f"doc_id {kind}, row_id long, n_shingles long, set_id long, shingles binary")
+    found = rows.mapInArrow(measure, f"doc_id {kind}, row_id long, n_shingles long, set_id long, part long, shingles binary")
     return _stored(found.withColumn("row", F.monotonically_increasing_id()), shared)
 
 
-def _stored(df: DataFrame, used: Broadcast) -> DataFrame:
+def _stored(df: DataFrame, used: Broadcast | None = None) -> DataFrame:
     """Write a large intermediate table to the shared folder and read it back, so later steps read only their columns.
 
-    The broadcast that only this table needed is released.
+    A broadcast that only this table needed is released.
     """
     path = new_work_dir(df.sparkSession, "near-duplicates")
     with small_batches(df.sparkSession):
         df.write.parquet(path)
-    used.destroy()
+    if used:
+        used.destroy()
     return df.sparkSession.read.parquet(path)
 
 
@@ -129,38 +135,30 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
     many of its ``size`` shingles no other set has.
     """
 
-    def all_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for x in batch.column(0):
-            yield np.frombuffer(x.as_py(), np.uint64)
-
-    expected = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = sets.sparkSession.sparkContext.broadcast(recurring_counts(sets.select("shingles"), all_shingles, expected))
-
-    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for set_id, x in zip(batch.column("set_id").to_pylist(), batch.column("shingles")):
-                shingles = np.frombuffer(x.as_py(), np.uint64)
-                n = len(shingles)
-                count = look_up(shared.value, shingles).astype(np.int64)
-                order = np.lexsort((shingles, count))
-                rare = int((count == 0).sum())
-                costs = np.cumsum(count[order])
-                base = n - (-(-PERCENT * n // 100))
-                asked = np.arange(1, min(MOST_MATCHES, n - base) + 1)
-                # A prefix of total count c meets at most c / matches sets often enough; reading it costs c as well.
-                cost = costs[base + asked - 1]
-                matches = int(asked[np.argmin(cost + 20 * cost / asked)])
-                kept = shingles[order[rare : base + matches]]
-                out.append((kept, np.full(len(kept), set_id), np.full(len(kept), matches), np.full(len(kept), rare), np.full(len(kept), n)))
-            if out:
-                columns = [np.concatenate(c) for c in zip(*out)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0].view(np.int64)), *[pa.array(c.astype(np.int64)) for c in columns[1:]]],
-                    ["shingle", "set_id", "matches", "rare", "size"],
-                )
-
-    return _stored(sets.select("set_id", "shingles").mapInArrow(prefix, "shingle long, set_id long, matches long, rare long, size long"), shared)
+    def prefix(part: pa.Table, recurring: pa.Table) -> pa.Table:
+        found = np.unique(joined_hashes(part.column("shingles")))
+        counts = np.frombuffer(b"".join(recurring.sort_by("bucket").column("counts").to_pylist()), np.uint8)
+        out = []
+        for set_id, x in zip(part.column("set_id").to_pylist(), part.column("shingles")):
+            shingles = np.frombuffer(x.as_py(), np.uint64)
+            n = len(shingles)
+            count = counts[np.searchsorted(found, shingles)].astype(np.int64)
+            order = np.lexsort((shingles, count))
+            rare = int((count == 0).sum())
+            costs = np.cumsum(count[order])
+            base = n - (-(-PERCENT * n // 100))
+            asked = np.arange(1, min(MOST_MATCHES, n - base) + 1)
+            # A prefix of total count c meets at most c / matches sets often enough; reading it costs c as well.
+            cost = costs[base + asked - 1]
+            matches = int(asked[np.argmin(cost + 20 * cost / asked)])
+            kept = shingles[order[rare : base + matches]]
+            out.append((kept, np.full(len(kept), set_id), np.full(len(kept), matches), np.full(len(kept), rare), np.full(len(kept), n)))
+        columns = [np.concatenate(c) for c in zip(*out)]
+        return pa.table([pa.array(columns[0].view(np.int64)), *[pa.array(c.astype(np.int64)) for c in columns[1:]]], ["shingle", "set_id", "matches", "rare", "size"])
+
+    parts = sets.select("part", "set_id", "shingles")
+    entries = parts.groupBy("part").cogroup(recurrences(parts).groupBy("part"))
+    return _stored(entries.applyInArrow(prefix, "shingle long, set_id long, matches long, rare long, size long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -286,7 +284,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     found = _sets(docs)
     candidates = found.filter("shingles IS NOT NULL")
     first_rows = checkpointed(candidates.groupBy("set_id").agg(F.min("row").alias("row")))
-    sets = candidates.join(bounded_broadcast(first_rows.select("row")), "row", "left_semi").select("set_id", "n_shingles", "shingles")
+    sets = candidates.join(bounded_broadcast(first_rows.select("row")), "row", "left_semi").select("set_id", "part", "shingles")
     entries = _prefix_entries(sets)
     classes = first_rows.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
     links = first_rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)

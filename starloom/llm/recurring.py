@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.batches import small_batches
+from starloom.llm.words import mix
 
 # A table has at most 2**25 one-byte counters, or as many bytes of single bits (32 MB); fewer for a small input.
 TABLE_BITS = 25
@@ -39,16 +40,109 @@ def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
     return _table(df, hashes, _wide(expected, FLAG_BITS), flags=True)
 
 
-def recurring_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int | None = None) -> np.ndarray:
-    """Like recurring_flags, with counters: 0 if no hash recurs, else the highest count among the hashes, up to 255."""
-    return _table(df, hashes, _wide(expected, TABLE_BITS), flags=False)
+def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], documents: int) -> np.ndarray:
+    """How many of a document's hashes occur in another document too: counters up to 255, read by document key.
+
+    ``hashes`` yields arrays of the documents' distinct hashes, and for each hash the
+    ``document_keys`` entry of its document. The table is sized by the documents, not
+    by their far more numerous hashes, so it stays sharp on large inputs. Documents
+    that share a counter may be given too high a count, never too low a one.
+    """
+    bits = bucket_bits(df)
+
+    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found = np.concatenate([h for h, _ in held])
+        keys = (np.concatenate([k for _, k in held]) >> np.uint64(32)).astype(np.uint32)
+        order = np.argsort(found)
+        found, keys = found[order], keys[order]
+        new = np.concatenate([[True], found[1:] != found[:-1]])
+        alone = new & np.concatenate([new[1:], [True]])
+        # Hashes that recur here are settled; one of each goes on without a key, to be met by other tasks.
+        known = np.array_split(keys[~alone], 2**bits)
+        found, keys = found[new], np.where(alone, keys, 0).astype(np.uint32)[new]
+        edges = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        full = [b for b in range(2**bits) if edges[b] < edges[b + 1] or len(known[b])]
+        payload = [found[edges[b] : edges[b + 1]].tobytes() + keys[edges[b] : edges[b + 1]].tobytes() for b in full]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()), pa.array(payload, pa.binary()), pa.array([known[b].tobytes() for b in full], pa.binary())], ["bucket", "payload", "known"]
+        )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in hashes(batch):
+                held.append(part)
+                size += len(part[0])
+                if size >= HELD_HASHES:
+                    yield flush(held)
+                    held, size = [], 0
+        if size:
+            yield flush(held)
+
+    def meet(table: pa.Table) -> pa.Table:
+        parts = [p.as_py() for p in table.column("payload")]
+        found = np.concatenate([np.frombuffer(p, np.uint64, len(p) // 12) for p in parts])
+        keys = np.concatenate([np.frombuffer(p, np.uint32, offset=len(p) // 12 * 8) for p in parts])
+        order = np.argsort(found)
+        found, keys = found[order], keys[order]
+        same = found[1:] == found[:-1]
+        again = (np.append(same, False) | np.append(False, same)[: len(found)]) & (keys > 0) if len(found) else np.zeros(0, bool)
+        return pa.table({"keys": pa.array([keys[again].tobytes() + b"".join(table.column("known").to_pylist())], pa.binary())})
+
+    def occurrences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for x in batch.column(0):
+            yield np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) << np.uint64(32)
+
+    shared = df.mapInArrow(deal, "bucket int, payload binary, known binary").groupBy("bucket").applyInArrow(meet, "keys binary")
+    return _table(shared, occurrences, _wide(documents, TABLE_BITS), flags=False, least=1)
+
+
+def document_keys(row_ids: np.ndarray) -> np.ndarray:
+    """Keys of documents for ``recurring_by_document``; none is 0 in its upper half."""
+    return mix(row_ids.view(np.uint64)) | np.uint64(1 << 32)
+
+
+def recurrences(sets: DataFrame) -> DataFrame:
+    """Rows (part, bucket, counts): how many sets hold each distinct hash of a part, up to 255, and 0 if only one does.
+
+    ``sets`` has binary ``shingles`` and the ``part`` each set belongs to. Counts stand in the order of the
+    hashes, bucket by bucket, so they can be laid beside the sets of their part again.
+    """
+    bits = bucket_bits(sets)
+
+    def deal(table: pa.Table) -> pa.Table:
+        found, counts = np.unique(joined_hashes(table.column("shingles")), return_counts=True)
+        edges = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        counts = np.minimum(counts, 255).astype(np.uint8)
+        full = np.flatnonzero(np.diff(edges))
+        payload = [found[edges[b] : edges[b + 1]].tobytes() + counts[edges[b] : edges[b + 1]].tobytes() for b in full]
+        part = table.column("part")[0].as_py()
+        return pa.table({"part": pa.array([part] * len(full), pa.int64()), "bucket": pa.array(full.astype(np.int32)), "payload": pa.array(payload, pa.binary())})
+
+    def meet(table: pa.Table) -> pa.Table:
+        parts = [p.as_py() for p in table.column("payload")]
+        found = np.concatenate([np.frombuffer(p, np.uint64, len(p) // 9) for p in parts])
+        counts = np.concatenate([np.frombuffer(p, np.uint8, offset=len(p) // 9 * 8) for p in parts]).astype(np.int64)
+        _, place = np.unique(found, return_inverse=True)
+        totals = np.minimum(np.bincount(place, counts), 255)
+        totals = np.where(totals > 1, totals, 0).astype(np.uint8)[place]
+        ends = np.cumsum([len(p) // 9 for p in parts])
+        rows = [totals[end - len(p) // 9 : end].tobytes() for p, end in zip(parts, ends)]
+        return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), "counts": pa.array(rows, pa.binary())})
+
+    dealt = sets.groupBy("part").applyInArrow(deal, "part long, bucket int, payload binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "part long, bucket int, counts binary")
+
+
+def joined_hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
 
 
 def _wide(expected: int | None, most: int) -> int:
     return most if expected is None else min(max((ROOM * expected).bit_length(), 16), most)
 
 
-def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], wide: int, flags: bool) -> np.ndarray:
+def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], wide: int, flags: bool, least: int = 2) -> np.ndarray:
     bits = min(bucket_bits(df), wide - 4)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -79,7 +173,7 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
         found, counts = found[order], counts[order].astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         totals = np.add.reduceat(counts, starts)
-        again = totals > 1
+        again = totals >= least
         slot = (found[starts][again] >> np.uint64(64 - wide)).astype(np.int64) & (2 ** (wide - bits) - 1)
         counters = np.zeros(2 ** (wide - bits), np.uint8)
         np.maximum.at(counters, slot, np.minimum(totals[again], 255).astype(np.uint8))

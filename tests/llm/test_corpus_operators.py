@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import chat, contamination, language, mixing, near_duplicates, nearest, personal_data, quality, repeated_passages, scoring
+from starloom.llm import chat, contamination, language, mixing, near_duplicates, nearest, personal_data, quality, recurring, repeated_passages, scoring
 from starloom.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_id string"
@@ -76,6 +76,19 @@ def test_differently_edited_copies_are_grouped_as_by_all_pairs(spark):
     assert Counter(tuple(r)[:3] for r in found.collect()) == near_duplicates_by_all_pairs(rows)
 
 
+def test_many_copies_do_not_make_other_texts_candidates(spark, monkeypatch):
+    rng = random.Random(8)
+    invented = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(250)]
+    rows = [*enumerate(invented), *((1000 + i, text) for i, text in enumerate(invented[:150]))]
+    # Tables as small beside these texts as the real ones are beside many gigabytes.
+    monkeypatch.setattr(recurring, "TABLE_BITS", 12)
+    monkeypatch.setattr(recurring, "FLAG_BITS", 15)
+    found = near_duplicates._sets(spark.createDataFrame(rows, "doc_id long, text string")).filter("shingles IS NOT NULL")
+    kept = {r["doc_id"] for r in found.select("doc_id").collect()}
+    assert {i % 1000 for i in kept if i >= 1000} == set(range(150)) and set(range(150)) <= kept
+    assert len(kept) < 330
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first: dict[tuple, int] = {}
     for d, t in texts:
