@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import small_batches
 from starloom.llm.recurring import HELD_HASHES, document_keys, joined_hashes, look_up, recurrences, recurring_by_document
 from starloom.llm.words import hash_words, mix, text_chunks
-from starloom.session import bounded_broadcast, checkpointed, new_work_dir
+from starloom.session import bounded_broadcast, checkpointed, new_work_dir, shuffles_dropped
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -121,7 +121,7 @@ def _stored(df: DataFrame, used: Broadcast | None = None) -> DataFrame:
     A broadcast that only this table needed is released.
     """
     path = new_work_dir(df.sparkSession, "near-duplicates")
-    with small_batches(df.sparkSession):
+    with small_batches(df.sparkSession), shuffles_dropped(df.sparkSession):
         df.write.parquet(path)
     if used:
         used.destroy()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starloom.llm.batches import small_batches
 from starloom.llm.words import mix
+from starloom.session import checkpointed
 
 # A table has at most 2**25 one-byte counters, or as many bytes of single bits (32 MB); fewer for a small input.
 TABLE_BITS = 25
@@ -31,6 +32,11 @@ def bucket_bits(df: DataFrame) -> int:
     return min(max(4, (4 * partitions - 1).bit_length()), TABLE_BITS - 4)
 
 
+def _short(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits after each hash's bucket number: half the size to move, and hardly ever equal for two hashes of a bucket."""
+    return (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+
+
 def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int | None = None) -> np.ndarray:
     """One bit for each value of a hash's highest bits: whether such a hash occurs in two documents.
 
@@ -62,7 +68,8 @@ def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iter
         found, keys = found[new], np.where(alone, keys, 0).astype(np.uint32)[new]
         edges = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
         full = [b for b in range(2**bits) if edges[b] < edges[b + 1] or len(known[b])]
-        payload = [found[edges[b] : edges[b + 1]].tobytes() + keys[edges[b] : edges[b + 1]].tobytes() for b in full]
+        short = _short(found, bits)
+        payload = [short[edges[b] : edges[b + 1]].tobytes() + keys[edges[b] : edges[b + 1]].tobytes() for b in full]
         return pa.RecordBatch.from_arrays(
             [pa.array(full, pa.int32()), pa.array(payload, pa.binary()), pa.array([known[b].tobytes() for b in full], pa.binary())], ["bucket", "payload", "known"]
         )
@@ -81,8 +88,8 @@ def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iter
 
     def meet(table: pa.Table) -> pa.Table:
         parts = [p.as_py() for p in table.column("payload")]
-        found = np.concatenate([np.frombuffer(p, np.uint64, len(p) // 12) for p in parts])
-        keys = np.concatenate([np.frombuffer(p, np.uint32, offset=len(p) // 12 * 8) for p in parts])
+        found = np.concatenate([np.frombuffer(p, np.uint32, len(p) // 8) for p in parts])
+        keys = np.concatenate([np.frombuffer(p, np.uint32, offset=len(p) // 8 * 4) for p in parts])
         order = np.argsort(found)
         found, keys = found[order], keys[order]
         same = found[1:] == found[:-1]
@@ -106,7 +113,8 @@ def recurrences(sets: DataFrame) -> DataFrame:
     """Rows (part, bucket, counts): how many sets hold each distinct hash of a part, up to 255, and 0 if only one does.
 
     ``sets`` has binary ``shingles`` and the ``part`` each set belongs to. Counts stand in the order of the
-    hashes, bucket by bucket, so they can be laid beside the sets of their part again.
+    hashes, bucket by bucket, so they can be laid beside the sets of their part again. The rare
+    hashes that look alike within a bucket share one count, never too low for either.
     """
     bits = bucket_bits(sets)
 
@@ -115,19 +123,20 @@ def recurrences(sets: DataFrame) -> DataFrame:
         edges = np.searchsorted(found >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
         counts = np.minimum(counts, 255).astype(np.uint8)
         full = np.flatnonzero(np.diff(edges))
-        payload = [found[edges[b] : edges[b + 1]].tobytes() + counts[edges[b] : edges[b + 1]].tobytes() for b in full]
+        short = _short(found, bits)
+        payload = [short[edges[b] : edges[b + 1]].tobytes() + counts[edges[b] : edges[b + 1]].tobytes() for b in full]
         part = table.column("part")[0].as_py()
         return pa.table({"part": pa.array([part] * len(full), pa.int64()), "bucket": pa.array(full.astype(np.int32)), "payload": pa.array(payload, pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
         parts = [p.as_py() for p in table.column("payload")]
-        found = np.concatenate([np.frombuffer(p, np.uint64, len(p) // 9) for p in parts])
-        counts = np.concatenate([np.frombuffer(p, np.uint8, offset=len(p) // 9 * 8) for p in parts]).astype(np.int64)
+        found = np.concatenate([np.frombuffer(p, np.uint32, len(p) // 5) for p in parts])
+        counts = np.concatenate([np.frombuffer(p, np.uint8, offset=len(p) // 5 * 4) for p in parts]).astype(np.int64)
         _, place = np.unique(found, return_inverse=True)
         totals = np.minimum(np.bincount(place, counts), 255)
         totals = np.where(totals > 1, totals, 0).astype(np.uint8)[place]
-        ends = np.cumsum([len(p) // 9 for p in parts])
-        rows = [totals[end - len(p) // 9 : end].tobytes() for p, end in zip(parts, ends)]
+        ends = np.cumsum([len(p) // 5 for p in parts])
+        rows = [totals[end - len(p) // 5 : end].tobytes() for p, end in zip(parts, ends)]
         return pa.table({"part": table.column("part"), "bucket": table.column("bucket"), "counts": pa.array(rows, pa.binary())})
 
     dealt = sets.groupBy("part").applyInArrow(deal, "part long, bucket int, payload binary")
@@ -183,7 +192,7 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
     merged = df.mapInArrow(count, "bucket int, payload binary").groupBy("bucket").applyInArrow(merge, "bucket int, counters binary")
     result = np.zeros((2**bits, 2 ** (wide - bits - (3 if flags else 0))), np.uint8)
     with small_batches(df.sparkSession):
-        for row in merged.toLocalIterator():
+        for row in checkpointed(merged).toLocalIterator():
             result[row["bucket"]] = np.frombuffer(row["counters"], np.uint8)
     return result.ravel()
 
