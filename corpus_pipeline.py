@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import contamination, language, mixing, near_duplicates, personal_data
 from starloom.llm.queries import table
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, shuffles_dropped
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,6 +63,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table and return the mixture."""
     docs, base = table(spark, folder, "documents"), new_work_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{base}/{i}")
+        with shuffles_dropped(spark):
+            stage(spark, docs, folder).write.parquet(f"{base}/{i}")
         docs = spark.read.parquet(f"{base}/{i}")
     return docs
