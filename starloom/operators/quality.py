@@ -47,10 +47,14 @@ def late_trip_report(lines: DataFrame) -> DataFrame:
 def duplicate_trip_report(lines: DataFrame) -> DataFrame:
     """Groups of two or more lines equal in every trip column (null equals null).
 
-    Count and minimum are combined map-side, so a group holding a large
-    share of all lines costs one partial row per task.
+    Lines are first counted by a hash of their trip columns, and only those whose
+    hash occurs again are grouped by the columns themselves. Count and minimum are
+    combined map-side, so a group holding a large share of all lines costs one
+    partial row per task.
     """
-    g = lines.groupBy(*TRIP_COLUMNS).agg(
+    hashed = lines.withColumn("_hash", F.xxhash64(*TRIP_COLUMNS))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("_hash")
+    g = hashed.join(again, "_hash", "left_semi").groupBy(*TRIP_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("source_file", "source_row")).alias("first")
     )
     return g.filter(F.col("copies") >= 2).select(
