@@ -1,7 +1,7 @@
 """Structured Streaming ingestion of landed trip files.
 
-Landed files are read as a file stream, one file per micro-batch, and
-written exactly once to a staging table by Spark's file sink; the stream's
+Landed files are read as a file stream, oldest first and a bounded number per
+micro-batch, and written exactly once to a staging table by Spark's file sink; the stream's
 checkpoint records which files are done, so a restart neither loses nor
 repeats a file. Downstream work reads the staging table through the sink's
 commit log:
@@ -29,12 +29,16 @@ from starloom.operators.cleaning import fact_lines, prepare_trips
 from starloom.plans.loader import load_month, pending_period_list
 from starloom.plans.warehouse import Warehouse, path_exists
 from starloom.schema import PICKUP, RAW_TRIP_SCHEMA
-from starloom.sources.trips import conform_raw, with_period
+from starloom.sources.trips import LINES_PER_FILE, conform_raw, with_period
 
 log = logging.getLogger(__name__)
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+# Files that one micro-batch reads: enough for many tasks.
+FILES_PER_BATCH = 32
+
+
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed lines as a stream, a bounded number of files per micro-batch, oldest first."""
     return conform_raw(
         spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
@@ -46,6 +50,7 @@ def _run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
         stream.writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
+        .option("maxRecordsPerFile", LINES_PER_FILE)
         .trigger(availableNow=True)
         .start()
     )
