@@ -295,7 +295,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     for round_ in range(STAR_ROUNDS):
         centre = F.struct("rare", "set_id") if round_ == 0 else F.struct(F.xxhash64("set_id", F.lit(round_)), "set_id")
-        measured = checkpointed(_measured(_enough(_star_pairs(grouped(entries), centre)), sets))
+        with small_batches(docs.sparkSession):  # each pair brings two whole sets
+            measured = checkpointed(_measured(_enough(_star_pairs(grouped(entries), centre)), sets))
         if round_ == 0:
             around = _surroundings(measured)
         new = measured.filter(_near(F.col("apart"), F.col("size_a") + F.col("size_b"))).select("a", "b")
@@ -304,7 +305,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             classes = connected(links)
     apart = _open_pairs(grouped(entries.join(around.select("set_id", "hub"), "set_id", "left")), "shingle")
     pairs = _enough(apart).unionByName(_open_pairs(grouped(around), "hub"))
-    new = checkpointed(_measured(pairs, sets).filter(_near(F.col("apart"), F.col("sizes"))).select("a", "b"))
+    with small_batches(docs.sparkSession):
+        new = checkpointed(_measured(pairs, sets).filter(_near(F.col("apart"), F.col("sizes"))).select("a", "b"))
     if not new.isEmpty():
         classes = connected(links.unionByName(new))
     own = found.select("doc_id", "row_id", "n_shingles", "set_id")

@@ -43,7 +43,7 @@ def recurring_flags(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
     ``hashes`` yields the distinct hashes of each document of a batch, joined in arrays;
     ``expected`` is about how many there are, and without it the table has its full size.
     """
-    return _table(df, hashes, _wide(expected, FLAG_BITS), flags=True)
+    return _table(df, lambda batches: (x for batch in batches for x in hashes(batch)), _wide(expected, FLAG_BITS), flags=True)
 
 
 def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], documents: int) -> np.ndarray:
@@ -86,7 +86,7 @@ def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iter
         if size:
             yield flush(held)
 
-    def meet(table: pa.Table) -> pa.Table:
+    def meet(table: pa.Table) -> np.ndarray:
         parts = [p.as_py() for p in table.column("payload")]
         found = np.concatenate([np.frombuffer(p, np.uint32, len(p) // 8) for p in parts])
         keys = np.concatenate([np.frombuffer(p, np.uint32, offset=len(p) // 8 * 4) for p in parts])
@@ -94,14 +94,30 @@ def recurring_by_document(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iter
         found, keys = found[order], keys[order]
         same = found[1:] == found[:-1]
         again = (np.append(same, False) | np.append(False, same)[: len(found)]) & (keys > 0) if len(found) else np.zeros(0, bool)
-        return pa.table({"keys": pa.array([keys[again].tobytes() + b"".join(table.column("known").to_pylist())], pa.binary())})
-
-    def occurrences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for x in batch.column(0):
-            yield np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) << np.uint64(32)
-
-    shared = df.mapInArrow(deal, "bucket int, payload binary, known binary").groupBy("bucket").applyInArrow(meet, "keys binary")
-    return _table(shared, occurrences, _wide(documents, TABLE_BITS), flags=False, least=1)
+        known = np.frombuffer(b"".join(table.column("known").to_pylist()), np.uint32)
+        return np.concatenate([keys[again], known]).astype(np.uint64) << np.uint64(32)
+
+    # Buckets meet and are counted by one function: two in a row would need two Python workers for each running task.
+    dealt = df.mapInArrow(deal, "bucket int, payload binary, known binary").repartition("bucket").sortWithinPartitions("bucket")
+    return _table(dealt, lambda batches: map(meet, _by_bucket(batches)), _wide(documents, TABLE_BITS), flags=False, least=1)
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows sorted by bucket so that each table holds all rows of one bucket."""
+    held, current = [], None
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and buckets[a] != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = buckets[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def document_keys(row_ids: np.ndarray) -> np.ndarray:
@@ -151,7 +167,7 @@ def _wide(expected: int | None, most: int) -> int:
     return most if expected is None else min(max((ROOM * expected).bit_length(), 16), most)
 
 
-def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], wide: int, flags: bool, least: int = 2) -> np.ndarray:
+def _table(df: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], wide: int, flags: bool, least: int = 2) -> np.ndarray:
     bits = min(bucket_bits(df), wide - 4)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -164,13 +180,12 @@ def _table(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            for part in hashes(batch):
-                held.append(part)
-                size += len(part)
-                if size >= HELD_HASHES:
-                    yield flush(held)
-                    held, size = [], 0
+        for part in hashes(batches):
+            held.append(part)
+            size += len(part)
+            if size >= HELD_HASHES:
+                yield flush(held)
+                held, size = [], 0
         if size:
             yield flush(held)
 

@@ -89,6 +89,15 @@ def test_many_copies_do_not_make_other_texts_candidates(spark, monkeypatch):
     assert len(kept) < 330
 
 
+def test_near_duplicates_count_with_one_python_function_in_a_task(docs, monkeypatch):
+    """Two functions in one stage need two Python workers for each running task, which then stay in memory."""
+    plans, store = [], recurring.checkpointed
+    monkeypatch.setattr(recurring, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    near_duplicates._sets(docs)
+    steps = [re.findall(r"(Exchange|\w+InArrow) ", plan) for plan in plans]
+    assert steps and all("Exchange" in pair for found in steps for pair in zip(found, found[1:]))
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first: dict[tuple, int] = {}
     for d, t in texts:
