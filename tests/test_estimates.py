@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starloom import jobs
@@ -139,6 +141,21 @@ def test_models_score_every_held_out_line(spark, small):
     assert (error**2).mean() < got["trip_duration_minutes"].var()
 
 
+def test_many_training_lines_are_dealt_to_bounded_tasks(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda self, df, real=GBTRegressor._fit: dealt.append(df) or real(self, df))
+    monkeypatch.setattr(models, "TRAINING_LINES_PER_TASK", 50)
+    minutes = (F.col("id") % 40 + 5).cast("double")
+    lines = spark.range(0, 1000, 1, 1).select(
+        F.lit("landing/trips_2025-01/a.parquet").alias("source_file"), F.col("id").alias("source_row"), F.lit(1).alias("ratecodeid"),
+        F.lit(dt.datetime(2025, 1, 5, 8)).cast("timestamp_ntz").alias(PICKUP), (F.col("id") % 7).alias("pulocationid"), (F.col("id") % 5).alias("dolocationid"),
+        (minutes / 3).alias("trip_distance"), minutes.alias("trip_duration_minutes"),
+    )
+    models.trip_duration_model(lines)
+    sizes = [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 700 and max(sizes) <= 60
+
+
 def test_a_wrong_fare_alone_in_its_zone_pair_is_flagged(spark, small, facts_pd):
     pairs = facts_pd.groupby(["ratecodeid", "pulocationid", "dolocationid"])["source_row"].transform("size")
     line = facts_pd[(pairs == 1) & (facts_pd["ratecodeid"] == 1)].iloc[0]
