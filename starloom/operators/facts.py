@@ -136,21 +136,31 @@ def shape_facts(
     return shaped.select(*FACT_COLUMNS)
 
 
-def load_violations(prepared: DataFrame, current: DataFrame) -> dict[str, int]:
+def loaded_members(prepared: DataFrame) -> DataFrame:
+    """Prepared lines counted by vendor, zones and whether their payment type is known.
+
+    One pass whose few rows hold all that a load asks about vendors, locations
+    and unusable lines.
+    """
+    bad_payment = F.col("payment_type").isNotNull() & ~F.col("payment_type").between(0, 6)
+    return prepared.groupBy("vendorid", "pulocationid", "dolocationid", bad_payment.alias("bad_payment")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def load_violations(members: DataFrame, current: DataFrame) -> dict[str, int]:
     """Counts of the conditions that must stop a period's load before any fact write.
 
-    One aggregate over the period's prepared lines (all rate codes): missing
+    One aggregate over ``loaded_members`` (all rate codes): lines with missing
     vendor or location ids, payment types outside 0-6 and location ids
     without a current version. Values that do not fit their declared types
     stop the fact write itself (see ``conform_columns``).
     """
-    keyed = with_location_keys(prepared, current)
-    row = keyed.agg(
-        F.count_if(F.col("vendorid").isNull()).alias("null_vendor"),
-        F.count_if(F.col("pulocationid").isNull() | F.col("dolocationid").isNull()).alias("null_location_id"),
-        F.count_if(F.col("payment_type").isNotNull() & ~F.col("payment_type").between(0, 6)).alias("bad_payment_type"),
-        F.count_if(F.col("pickup_location_sk").isNull()).alias("null_pickup_location"),
-        F.count_if(F.col("dropoff_location_sk").isNull()).alias("null_dropoff_location"),
+    lines = lambda broken: F.coalesce(F.sum(F.when(broken, F.col("lines"))), F.lit(0))
+    row = with_location_keys(members, current).agg(
+        lines(F.col("vendorid").isNull()).alias("null_vendor"),
+        lines(F.col("pulocationid").isNull() | F.col("dolocationid").isNull()).alias("null_location_id"),
+        lines(F.col("bad_payment")).alias("bad_payment_type"),
+        lines(F.col("pickup_location_sk").isNull()).alias("null_pickup_location"),
+        lines(F.col("dropoff_location_sk").isNull()).alias("null_dropoff_location"),
     ).first()
     return row.asDict()
 

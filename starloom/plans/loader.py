@@ -1,10 +1,10 @@
 """Monthly incremental loads of landed trip lines into the warehouse.
 
-Order of one period's load: ledger check; prepare the period's lines once;
-check raw keys and types; append new calendar members, new location
-versions at the load time, and new vendors; re-read the dimensions; check
-every key resolves; replace the period's fact partition, then its rejected
-lines; append the ledger row last. Every step is idempotent, so a load stopped
+Order of one period's load: ledger check; prepare the period's
+lines once and gather the members they use; append new calendar members, new location versions at the load
+time, and new vendors; re-read the dimensions; check raw keys and that every
+key resolves; replace the period's fact partition and its rejected lines;
+append the ledger row last. Every step is idempotent, so a load stopped
 anywhere before its ledger row is simply run again. The same steps load a period
 again when its files were republished.
 """
@@ -31,13 +31,14 @@ from starloom.operators.facts import (
     current_location_keys,
     file_offsets,
     load_violations,
+    loaded_members,
     missing_datetime_members,
     shape_facts,
 )
 from starloom.operators.history import scd2_new_versions
 from starloom.plans.warehouse import REJECTED_TABLE, Warehouse
 from starloom.schema import DATETIME_DIM_SCHEMA, LOCATION_VERSION_SCHEMA
-from starloom.sources.trips import with_period
+from starloom.sources.trips import LINES_PER_FILE, with_period
 from starloom.sources.zones import default_publication, scan_zone_lookup
 
 # Steps after which a load can be stopped on purpose, to rehearse recovery.
@@ -95,8 +96,12 @@ def load_month(
         return False
     t = load_time or default_load_time(year, month)
     period_lines = lines.filter(in_period(F.col("source_file"), year, month))
-    prepared = prepare_trips(period_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # A month's lines often lie in few stored parts, so they are dealt out evenly before all later steps read them.
+    parts = max(spark.sparkContext.defaultParallelism, period_lines.count() // LINES_PER_FILE + 1)
+    prepared = prepare_trips(period_lines).repartition(parts, "source_file", "source_row").persist(StorageLevel.MEMORY_AND_DISK)
+    seen = loaded_members(prepared).coalesce(1).persist()  # a few rows for each pair of zones
     try:
+        seen.count()  # fills both, so that steps running at once don't wait for each other
         if not reload:
             _check_history_time(wh, t)
         lookup = lookup_for(spark, snapshots, year, month, published_on)
@@ -109,18 +114,18 @@ def load_month(
             wh.append("datetime_dim", new_dt.select(*[f.name for f in DATETIME_DIM_SCHEMA.fields]), sort_by="full_datetime")
 
         def add_locations():
-            stage = location_stage(prepared, lookup).filter(F.col("location_id").isNotNull())
+            stage = location_stage(seen, lookup).filter(F.col("location_id").isNotNull())
             opened = scd2_new_versions(stage, wh.location_dim(known_at=t), t, stored=wh.table("location_versions"))
             wh.append("location_versions", opened.select(*[f.name for f in LOCATION_VERSION_SCHEMA.fields]))
 
         def add_vendors():
-            vendors = vendor_dimension(prepared).filter(F.col("vendor_id").isNotNull())
+            vendors = vendor_dimension(seen).filter(F.col("vendor_id").isNotNull())
             wh.append("vendor_dim", new_members(vendors, wh.table("vendor_dim"), "vendor_id"))
 
         steps = [("datetimes", add_datetimes), ("locations", add_locations), ("vendors", add_vendors)]
         if stop_after is None:
-            # The three dimensions are independent: their appends run as concurrent Spark jobs.
-            run_concurrently(*[fn for _, fn in steps])
+            # The calendar is independent of locations and vendors, which come from the same small table.
+            run_concurrently(add_datetimes, lambda: (add_locations(), add_vendors()))
         else:
             for name, fn in steps:
                 fn()
@@ -128,7 +133,7 @@ def load_month(
 
         current = current_location_keys(wh.location_dim(known_at=t))
         violations, missing = run_concurrently(
-            lambda: load_violations(prepared, current),
+            lambda: load_violations(seen, current),
             lambda: missing_datetime_members(prepared, wh.table("datetime_dim")),
         )
         bad = {k: v for k, v in violations.items() if v}
@@ -139,13 +144,21 @@ def load_month(
 
         offsets = file_offsets(period_lines.select("source_file", "source_row"))
         facts = shape_facts(fact_lines(prepared), year, month, offsets, current)
-        wh.write_fact_partition(facts, year, month)
-        _maybe_stop(stop_after, "facts")
-        wh.write_period(REJECTED_TABLE, quarantine_rejected_trips(period_lines), year, month)
+        writes = [
+            lambda: wh.write_fact_partition(facts, year, month),
+            lambda: wh.write_period(REJECTED_TABLE, quarantine_rejected_trips(period_lines), year, month),
+        ]
+        if stop_after is None:
+            run_concurrently(*writes)
+        else:
+            writes[0]()
+            _maybe_stop(stop_after, "facts")
+            writes[1]()
 
         wh.mark_month_loaded(year, month, t)
         return True
     finally:
+        seen.unpersist()
         prepared.unpersist()
 
 

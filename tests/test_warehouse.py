@@ -100,6 +100,16 @@ def test_resume_after_stop_equals_clean_load(spark, tiny, step):
     assert again.location_dim().filter("is_current").groupBy("location_id").count().filter("count > 1").count() == 0
 
 
+def test_a_month_stored_in_one_part_is_loaded_by_many_tasks(spark, tiny):
+    _, snaps, ledger = tiny
+    rows = [trip_row("landing/trips_2025-01/part-0.parquet", i, dt.datetime(2025, 1, 5, 8), 1, 2) for i in range(200)]
+    wh = new_warehouse(spark, fresh_root(), ledger)
+    assert incremental_load(wh, spark.createDataFrame(rows, RAW_TRIP_SCHEMA).coalesce(1), snaps) == [(2025, 1)]
+    assert wh.facts().select("trip_id").distinct().count() == 200
+    per_file = wh.facts().groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) > 1 and max(r["count"] for r in per_file) < 100
+
+
 def test_empty_period_is_still_recorded(spark, tiny):
     _, snaps, ledger = tiny
     bad = spark.createDataFrame(
