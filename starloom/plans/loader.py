@@ -3,7 +3,7 @@
 Order of one period's load: ledger check; prepare the period's
 lines once and gather the members they use; append new calendar members, new location versions at the load
 time, and new vendors; re-read the dimensions; check raw keys and that every
-key resolves; replace the period's fact partition and its rejected lines;
+key resolves; replace the period's fact partition, then its rejected lines;
 append the ledger row last. Every step is idempotent, so a load stopped
 anywhere before its ledger row is simply run again. The same steps load a period
 again when its files were republished.
@@ -144,16 +144,9 @@ def load_month(
 
         offsets = file_offsets(period_lines.select("source_file", "source_row"))
         facts = shape_facts(fact_lines(prepared), year, month, offsets, current)
-        writes = [
-            lambda: wh.write_fact_partition(facts, year, month),
-            lambda: wh.write_period(REJECTED_TABLE, quarantine_rejected_trips(period_lines), year, month),
-        ]
-        if stop_after is None:
-            run_concurrently(*writes)
-        else:
-            writes[0]()
-            _maybe_stop(stop_after, "facts")
-            writes[1]()
+        wh.write_fact_partition(facts, year, month)
+        _maybe_stop(stop_after, "facts")
+        wh.write_period(REJECTED_TABLE, quarantine_rejected_trips(period_lines), year, month)
 
         wh.mark_month_loaded(year, month, t)
         return True
