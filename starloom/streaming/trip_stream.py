@@ -1,6 +1,6 @@
 """Structured Streaming ingestion of landed trip files.
 
-Landed files are read as a file stream, oldest first and a bounded number per
+Landed files are read as a file stream, oldest first and a bounded size per
 micro-batch, and written exactly once to a staging table by Spark's file sink; the stream's
 checkpoint records which files are done, so a restart neither loses nor
 repeats a file. Downstream work reads the staging table through the sink's
@@ -34,14 +34,15 @@ from starloom.sources.trips import LINES_PER_FILE, conform_raw, with_period
 log = logging.getLogger(__name__)
 
 
-# Files that one micro-batch reads: enough for many tasks.
-FILES_PER_BATCH = 32
+# Size of the files that one micro-batch reads: enough for many tasks. Each micro-batch saves the whole
+# query's progress and state, so many small files are read together.
+BYTES_PER_BATCH = 1 << 30
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Landed lines as a stream, a bounded number of files per micro-batch, oldest first."""
+def landed_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Landed lines as a stream, files of a bounded size per micro-batch, oldest first."""
     return conform_raw(
-        spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+        spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
     )
 
 
