@@ -165,7 +165,6 @@ def load_violations(members: DataFrame, current: DataFrame) -> dict[str, int]:
     return row.asDict()
 
 
-def missing_datetime_members(prepared: DataFrame, datetime_dim: DataFrame) -> int:
-    """Distinct trip timestamps with no calendar member (distinct values only are shuffled)."""
-    stamps = prepared.select(F.explode(F.array(F.col(PICKUP), F.col(DROPOFF))).alias("full_datetime")).distinct()
+def missing_datetime_members(stamps: DataFrame, datetime_dim: DataFrame) -> int:
+    """Distinct trip timestamps (``trip_timestamps``) with no calendar member."""
     return stamps.join(datetime_dim.select("full_datetime"), "full_datetime", "left_anti").count()

@@ -1,7 +1,7 @@
 """Monthly incremental loads of landed trip lines into the warehouse.
 
-Order of one period's load: ledger check; prepare the period's
-lines once and gather the members they use; append new calendar members, new location versions at the load
+Order of one period's load: ledger check; gather the members that the period's
+prepared lines use; append new calendar members, new location versions at the load
 time, and new vendors; re-read the dimensions; check raw keys and that every
 key resolves; replace the period's fact partition, then its rejected lines;
 append the ledger row last. Every step is idempotent, so a load stopped
@@ -96,12 +96,14 @@ def load_month(
         return False
     t = load_time or default_load_time(year, month)
     period_lines = lines.filter(in_period(F.col("source_file"), year, month))
-    # A month's lines often lie in few stored parts, so they are dealt out evenly before all later steps read them.
-    parts = max(spark.sparkContext.defaultParallelism, period_lines.count() // LINES_PER_FILE + 1)
-    prepared = prepare_trips(period_lines).repartition(parts, "source_file", "source_row").persist(StorageLevel.MEMORY_AND_DISK)
-    seen = loaded_members(prepared).coalesce(1).persist()  # a few rows for each pair of zones
+    prepared = prepare_trips(period_lines)
+    if parts := parts_to_deal_out(period_lines):
+        prepared = prepared.repartition(parts, "source_file", "source_row").persist(StorageLevel.MEMORY_AND_DISK)
+    # All that the steps below ask about members: a few rows for each pair of zones, and the distinct timestamps.
+    seen = loaded_members(prepared).coalesce(1).persist()
+    stamps = trip_timestamps(prepared).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seen.count()  # fills both, so that steps running at once don't wait for each other
+        run_concurrently(seen.count, stamps.count)  # fills both, so that steps running at once don't wait for each other
         if not reload:
             _check_history_time(wh, t)
         lookup = lookup_for(spark, snapshots, year, month, published_on)
@@ -109,7 +111,7 @@ def load_month(
         # Null natural keys are never staged as members (they would survive
         # the anti joins on every run); the checks below reject such a period.
         def add_datetimes():
-            members = trip_timestamps(prepared).filter(F.col("full_datetime").isNotNull())
+            members = stamps.filter(F.col("full_datetime").isNotNull())
             new_dt = with_calendar(new_members(members, wh.table("datetime_dim"), "full_datetime"))
             wh.append("datetime_dim", new_dt.select(*[f.name for f in DATETIME_DIM_SCHEMA.fields]), sort_by="full_datetime")
 
@@ -134,7 +136,7 @@ def load_month(
         current = current_location_keys(wh.location_dim(known_at=t))
         violations, missing = run_concurrently(
             lambda: load_violations(seen, current),
-            lambda: missing_datetime_members(prepared, wh.table("datetime_dim")),
+            lambda: missing_datetime_members(stamps, wh.table("datetime_dim")),
         )
         bad = {k: v for k, v in violations.items() if v}
         if missing:
@@ -151,8 +153,19 @@ def load_month(
         wh.mark_month_loaded(year, month, t)
         return True
     finally:
-        seen.unpersist()
-        prepared.unpersist()
+        for kept in (seen, stamps, prepared):
+            kept.unpersist()
+
+
+def parts_to_deal_out(lines: DataFrame) -> int:
+    """Parts to deal lines out to when they lie in so few that a few tasks would do most of each step's work, else 0.
+
+    Lines that many tasks can read are cheaper to read again for each step than to deal out and keep.
+    """
+    stored = lines.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"))
+    largest, count = stored.agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    return max(tasks, count // LINES_PER_FILE + 1) if largest > 2 * max(LINES_PER_FILE, count / tasks) else 0
 
 
 def run_concurrently(*fns):
