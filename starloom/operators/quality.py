@@ -141,40 +141,31 @@ FOREIGN_KEYS = [
 
 
 def foreign_key_violations(star) -> DataFrame:
-    """Fact rows whose non-null key has no parent, for every foreign key in one pass over the facts.
+    """Fact rows whose non-null key has no parent, for every foreign key.
 
-    Facts become (constraint, key) pairs reduced map-side to distinct keys
-    with counts; one anti join against the union of all parent keys then
-    finds the orphans. Facts are read once, and only distinct keys cross
-    the network.
+    Facts are counted by their distinct keys first: once by all keys with few values
+    together, once by timestamp keys. Only these counts are compared with the parent
+    tables, each of which is read once, however many fact columns reference it.
     """
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("constraint_name"), F.lit(table).alias("parent"), F.col(col).cast("long").alias("key"))
-                for name, col, table, _ in FOREIGN_KEYS
-            ]
-        )
-    )
-    keys = (
-        star.facts.select(pairs.alias("p"))
-        .select("p.*")
-        .filter(F.col("key").isNotNull())
-        .groupBy("constraint_name", "parent", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Each parent table is read once, however many fact columns reference it.
-    parent_keys = {table: pk for _, _, table, pk in FOREIGN_KEYS}
+    calendar = [i for i, key in enumerate(FOREIGN_KEYS) if key[2] == "datetime_dim"]
+    others = [i for i in range(len(FOREIGN_KEYS)) if i not in calendar]
+    keys = lambda numbers: F.explode(F.array(*[F.struct(F.lit(i).alias("fk"), F.col(FOREIGN_KEYS[i][1]).cast("long").alias("key")) for i in numbers]))
+    combined = star.facts.groupBy(*[FOREIGN_KEYS[i][1] for i in others]).agg(F.count(F.lit(1)).alias("n"))
+    counted = star.facts.select(keys(calendar).alias("k"), F.lit(1).cast("long").alias("n")).unionByName(combined.select(keys(others).alias("k"), "n"))
+    used = counted.select("k.*", "n").filter(F.col("key").isNotNull()).groupBy("fk", "key").agg(F.sum("n").alias("n"))
+    # Parents are numbered by the first constraint that references them.
+    tables = [table for _, _, table, _ in FOREIGN_KEYS]
+    parent = F.element_at(F.array(*[F.lit(tables.index(t)) for t in tables]), F.col("fk") + 1)
     parents = reduce(
         DataFrame.unionByName,
         [
-            getattr(star, table).select(F.lit(table).alias("parent"), F.col(pk).cast("long").alias("key"))
-            for table, pk in parent_keys.items()
+            getattr(star, table).select(F.lit(tables.index(table)).alias("parent"), F.col(pk).cast("long").alias("key"))
+            for table, pk in {table: pk for _, _, table, pk in FOREIGN_KEYS}.items()
         ],
-    ).distinct()
-    orphans = keys.join(parents, ["parent", "key"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("v"))
-    names = star.facts.sparkSession.createDataFrame([(n,) for n, _, _, _ in FOREIGN_KEYS], "constraint_name string")
-    return names.join(orphans, "constraint_name", "left").select(
+    )
+    orphans = used.withColumn("parent", parent).join(parents, ["parent", "key"], "left_anti").groupBy("fk").agg(F.sum("n").alias("v"))
+    names = star.facts.sparkSession.createDataFrame([(i, key[0]) for i, key in enumerate(FOREIGN_KEYS)], "fk int, constraint_name string")
+    return names.join(orphans, "fk", "left").select(
         F.lit("trips_fact").alias("table_name"), "constraint_name", F.coalesce("v", F.lit(0)).cast("long").alias("violations")
     )
 
